@@ -57,41 +57,39 @@ def _days_in_month(year: Column, month: Column) -> Column:
             .otherwise(31))
 
 
-def _candidate(nums: Column, fmt: DateFormat) -> Column:
-    """The date one format reads, given the numbers of its matched prefix (in pattern order)."""
+def _candidate_sql(nums: str, fmt: DateFormat) -> str:
+    """SQL for the date one format reads, given the numbers of its matched prefix (pattern order)."""
     numeric = [r for r in fmt.roles if r != "ampm"]
-    num = {role: F.get(nums, i).try_cast("int") for i, role in enumerate(numeric)}
-    year, month, day = num["year"], num["month"], num["day"]
-    ok = (F.size(nums) == len(numeric)) & _between(year, 1, 9999) & _between(month, 1, 12)
-    ok = ok & _between(day, 1, 31) & (day <= _days_in_month(year, month))
-    if "hour12" in num:
-        ok = ok & _between(num["hour12"], 1, 12)
-    if "hour24" in num:
-        ok = ok & _between(num["hour24"], 0, 23)
-    for role in ("minute", "second"):
-        if role in num:
-            ok = ok & _between(num[role], 0, 59)
-    safe = [F.when(ok, v).otherwise(F.lit(1)) for v in (year, month, day)]
-    return F.when(ok, F.make_date(*safe))
+    v = {role: f"try_cast(get({nums}, {i}) AS INT)" for i, role in enumerate(numeric)}
+    y, m, d = v["year"], v["month"], v["day"]
+    leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
+    dim = f"CASE WHEN {m} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END WHEN {m} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    ok = [f"size({nums}) = {len(numeric)}", f"{y} BETWEEN 1 AND 9999", f"{m} BETWEEN 1 AND 12",
+          f"{d} BETWEEN 1 AND {dim}"]
+    ranges = {"hour12": (1, 12), "hour24": (0, 23), "minute": (0, 59), "second": (0, 59)}
+    ok += [f"{v[r]} BETWEEN {lo} AND {hi}" for r, (lo, hi) in ranges.items() if r in v]
+    return f"CASE WHEN {' AND '.join(ok)} THEN make_date({y}, {m}, {d}) END"
 
 
 def parse_dates(df: DataFrame, text: str, out: str, patterns: tuple[str, ...]) -> DataFrame:
     """Add ``out`` = struct<value: date, format_no: int>, the first pattern that reads ``text``.
 
-    Done in three projections (matched prefix per format, its numbers, then
-    the checks), so each regular expression runs once per row and format.
+    Done in staged projections (matched prefix per format, its numbers, the
+    candidate date, the first candidate), so each regular expression runs
+    once per row and format.
     """
     formats = [DateFormat.of(p) for p in patterns]
-    pre = [f"_{out}_m{i}" for i in range(len(formats))]
-    nums = [f"_{out}_n{i}" for i in range(len(formats))]
+    k = range(len(formats))
+    pre, nums, cand = ([f"_{out}_{tag}{i}" for i in k] for tag in ("m", "n", "c"))
     staged = df.select("*", *[F.regexp_extract(F.col(text), f.regex, 0).alias(c) for f, c in zip(formats, pre)])
     staged = staged.select("*", *[F.regexp_extract_all(F.col(m), F.lit("[0-9]+"), 0).alias(n)
                                   for m, n in zip(pre, nums)])
-    candidates = [_candidate(F.col(n), f) for n, f in zip(nums, formats)]
-    found = F.coalesce(*[F.when(c.isNotNull(), F.struct(c.alias("value"), F.lit(i + 1).alias("format_no")))
-                         for i, c in enumerate(candidates)])
-    empty = F.struct(F.lit(None).cast("date").alias("value"), F.lit(None).cast("int").alias("format_no"))
-    return staged.withColumn(out, F.coalesce(found, empty)).drop(*pre, *nums)
+    staged = staged.select("*", *[F.expr(_candidate_sql(n, f)).alias(c) for n, f, c in zip(nums, formats, cand)])
+    found = ", ".join(f"CASE WHEN {c} IS NOT NULL THEN named_struct('value', {c}, 'format_no', {i + 1}) END"
+                      for i, c in enumerate(cand))
+    none = "named_struct('value', CAST(NULL AS DATE), 'format_no', CAST(NULL AS INT))"
+    keep = [F.col(c) for c in df.columns]
+    return staged.select(*keep, F.expr(f"coalesce({found}, {none})").alias(out))
 
 
 def date_or_default(parsed: Column, default: str) -> Column:

@@ -24,7 +24,7 @@ from sluice.contract import Contract
 from sluice.functions.csvtext import csv_cells, decode_line
 from sluice.functions.dates import date_folder
 from sluice.functions.paths import storage_url
-from sluice.functions.text import empty_to_null, is_blank
+from sluice.functions.text import WHITESPACE_CLASS, empty_to_null
 from sluice.operators.headers import (extra_names, header_matches, missing_names, normalized_names,
                                       position, repeated_names)
 from sluice.presets import FAIL_PREFIX, INPUT_PREFIX, LISTINGS, PASS_PREFIX
@@ -34,15 +34,12 @@ from sluice.sources.objects import input_objects
 PASS, FAIL = "Pass", "Fail"
 
 
-def _shape(cells: Column, width: int) -> tuple[Column, Column]:
-    """(field count capped at width, bit mask of non-blank leading fields)."""
-    n = F.size(cells)
-    bits = [F.when((n > i) & ~is_blank(F.get(cells, i)), F.lit(1 << i)).otherwise(F.lit(0))
-            for i in range(width)]
-    mask = bits[0]
-    for b in bits[1:]:
-        mask = mask + b
-    return F.least(n, F.lit(width)), mask
+def _shape(cells: str, width: int) -> tuple[Column, Column]:
+    """(field count capped at width, bit mask of non-blank leading fields) of an array column."""
+    blank = f"r'^{WHITESPACE_CLASS}*\\z'"
+    bits = " + ".join(f"CASE WHEN size({cells}) > {i} AND NOT regexp_like(get({cells}, {i}), {blank}) "
+                      f"THEN {1 << i} ELSE 0 END" for i in range(width))
+    return F.expr(f"least(size({cells}), {width})"), F.expr(bits)
 
 
 def _usable(ncap: Column, mask: Column, first: Column, second: Column) -> Column:
@@ -58,7 +55,7 @@ def object_summary(lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame
     and the count of usable data records."""
     decoded = lines.select("object_id", "line_no", decode_line(F.col("raw")).alias("text"))
     parsed = decoded.select("*", csv_cells(F.col("text")).alias("cells"))
-    ncap, mask = _shape(F.col("cells"), contract.width)
+    ncap, mask = _shape("cells", contract.width)
     text = F.col("text")
     shaped = parsed.select("object_id", "line_no", "text",
                            F.when(text.isNotNull(), ncap).alias("ncap"),
@@ -80,7 +77,7 @@ def object_summary(lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame
     names = F.when(F.col("header_text").isNotNull(), normalized_names(header_cells))
     first = position(F.col("names"), contract.any_of[0])
     second = position(F.col("names"), contract.any_of[1])
-    h_ncap, h_mask = _shape(header_cells, contract.width)
+    h_ncap, h_mask = _shape("header_cells", contract.width)
     usable_shapes = F.filter("shapes", lambda s: _usable(s["ncap"], s["mask"], first, second))
     total = F.aggregate(usable_shapes, F.lit(0).cast("long"), lambda acc, s: acc + s["n"])
     header_self = F.when(_usable(h_ncap, h_mask, first, second), 1).otherwise(0)

@@ -107,24 +107,26 @@ def date_format_mix(records: DataFrame, contract: Contract = LISTINGS) -> DataFr
 
 
 def ambiguous_date_values(records: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
-    """Date texts read day-first although the month-first reading is also a real, different date."""
+    """Date texts read day-first although the month-first reading is also a real, different date.
+
+    Rows are kept by exploding a one-element (or empty) array rather than by
+    a filter, so the optimizer cannot push the condition below the date
+    parsing and re-run the parse inside the filter.
+    """
     raw = F.col(contract.column(contract.date_header))
     per_raw = records.groupBy(raw.alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
-    per_raw = parse_dates(per_raw, "raw", "parsed", contract.date_formats)
-    parsed = F.col("parsed")
-    lead = "^[ \\t]*([0-9]+)[/-][ \\t]*([0-9]+)[/-][ \\t]*([0-9]+)"
-    a = F.regexp_extract(F.col("raw"), lead, 1).try_cast("int")
-    b = F.regexp_extract(F.col("raw"), lead, 2).try_cast("int")
-    value = parsed["value"]
-    year = F.year(value)
-    month_ok = a.between(1, 12)
-    month_end = F.last_day(F.make_date(year, F.when(month_ok, a).otherwise(1), F.lit(1)))
-    ok = month_ok & (b >= 1) & (b <= F.dayofmonth(month_end))
-    alt = F.when(ok, F.make_date(year, F.when(ok, a).otherwise(1), F.when(ok, b).otherwise(1)))
-    return (per_raw.withColumn("format_no", parsed["format_no"])
-            .filter(F.col("format_no").isin(3, 4))
-            .select("raw", value.alias("value"), alt.alias("alt_value"), "rows")
-            .filter(F.col("alt_value").isNotNull() & (F.col("alt_value") != F.col("value"))))
+    parsed = parse_dates(per_raw, "raw", "parsed", contract.date_formats)
+    lead = F.regexp_extract_all(F.col("raw"), F.lit("[0-9]+"), 0)
+    parts = parsed.select("raw", "rows", F.col("parsed.value").alias("value"),
+                          F.col("parsed.format_no").alias("format_no"),
+                          F.get(lead, 0).try_cast("int").alias("a"), F.get(lead, 1).try_cast("int").alias("b"))
+    leap = "((year(value) % 4 = 0 AND year(value) % 100 <> 0) OR year(value) % 400 = 0)"
+    dim = f"CASE WHEN a = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END WHEN a IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    alt = f"CASE WHEN format_no IN (3, 4) AND a BETWEEN 1 AND 12 AND b BETWEEN 1 AND {dim} THEN make_date(year(value), a, b) END"
+    with_alt = parts.select("raw", "rows", "value", F.expr(alt).alias("alt_value"))
+    keep = F.when(F.col("alt_value").isNotNull() & (F.col("alt_value") != F.col("value")),
+                  F.array(F.struct("raw", "value", "alt_value", "rows")))
+    return with_alt.select(F.explode(keep).alias("r")).select("r.*")
 
 
 def date_order_inference(records: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
