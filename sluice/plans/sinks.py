@@ -32,8 +32,13 @@ BATCH_KEYS = ("bucket", "batch_folder")
 
 
 def write_replacing(df: DataFrame, path: str, keys: tuple[str, ...] = BATCH_KEYS) -> None:
-    """Write ``df`` partitioned by ``keys``, replacing only the partitions it holds rows for."""
-    (df.write.mode("overwrite")
+    """Write ``df`` partitioned by ``keys``, replacing only the partitions it holds rows for.
+
+    Rows are clustered by ``keys`` with a rebalance hint, so each output folder is written by
+    few tasks (few files), while adaptive execution still splits a folder that holds a large
+    share of the rows across several tasks instead of one.
+    """
+    (df.hint("rebalance", *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys)
      .options(**WRITE_OPTIONS)
