@@ -8,6 +8,8 @@ the data; the model is small (classes x hashed features).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
@@ -45,22 +47,31 @@ def classifier_features(records: DataFrame, contract: Contract = LISTINGS) -> Da
                     text.alias("text"), limit(bedroom).alias("bedrooms"), limit(guest).alias("guests")))
 
 
-def fit_type_model(features: DataFrame, num_features: int = 1 << 14) -> PipelineModel:
+@dataclass(frozen=True)
+class TypeModel:
+    """A fitted feature pipeline and classifier, and the type text of each class index."""
+
+    pipeline: PipelineModel
+    labels: tuple[str, ...]
+
+
+def fit_type_model(features: DataFrame, num_features: int = 1 << 14) -> TypeModel:
     labeled = features.filter(F.col("label_text").isNotNull())
+    indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(labeled)
     stages = [
-        StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         VectorAssembler(inputCols=["tf", "bedrooms", "guests"], outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ]
-    return Pipeline(stages=stages).fit(labeled)
+    pipeline = Pipeline(stages=stages).fit(indexer.transform(labeled))
+    return TypeModel(pipeline, tuple(indexer.labels))
 
 
-def predict_types(model: PipelineModel, features: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
-    scored = model.transform(features)
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
+def predict_types(model: TypeModel, features: DataFrame) -> DataFrame:
+    """Rows with ``predicted_type`` and its probability ``confidence`` (label not needed)."""
+    scored = model.pipeline.transform(features)
+    to_text = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(model.labels))
     return (to_text.transform(scored)
             .withColumn("confidence", F.array_max(vector_to_array(F.col("probability")))))
 
