@@ -19,6 +19,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for per-row parsing when a scan yields fewer splits than the cluster has.
+
+    A small file with few row groups scans as one or two tasks; row-heavy tables are then
+    spread round-robin. Large inputs already have at least that many splits and are left as
+    they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class Intake:
     """The intake tables under one root folder."""
 
@@ -35,7 +46,7 @@ class Intake:
 
     @property
     def lines(self) -> DataFrame:
-        return self.table("landed_lines")
+        return spread(self.table("landed_lines"))
 
     @property
     def runs(self) -> DataFrame:
@@ -47,4 +58,4 @@ class Intake:
 
     @property
     def records(self) -> DataFrame:
-        return self.table("listing_records")
+        return spread(self.table("listing_records"))
