@@ -80,7 +80,7 @@ def scheduled_batch_run(runs: DataFrame, objects: DataFrame, lines: DataFrame, o
                .join(count_split(rows, list(BATCH_KEYS)), list(BATCH_KEYS), "left")
                .fillna(0, ["accepted_rows", "rejected_rows"]))
     write_sets(accepted_listings(rows, contract, keep=BATCH_KEYS), rejected_listings(rows, contract, keep=BATCH_KEYS),
-               f"{root}/glue-job", batches, on_empty=on_empty)
+               f"{root}/etl", batches, on_empty=on_empty)
     tagged.unpersist()
     audit.unpersist()
     return summary
@@ -114,7 +114,7 @@ def backfill_batches(objects: DataFrame, lines: DataFrame, from_date: date | str
                              F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
     write_sets(accepted_listings(tagged, contract, keep=BATCH_KEYS),
                rejected_listings(tagged, contract, keep=BATCH_KEYS),
-               f"{root}/glue-job", batches, on_empty="replace")
+               f"{root}/etl", batches, on_empty="replace")
     tagged.unpersist()
     audit.unpersist()
     return summary

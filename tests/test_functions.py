@@ -89,6 +89,7 @@ def test_csv_cells_match_python_csv(spark):
 
 
 def test_decode_line(spark):
+    # Made-up line bytes for the test, two of them deliberately not UTF-8.
     raws = [b"ok\r", b"ok\r\r", b"\xef\xbb\xbfName", b"bad\xe9", b"\xed\xa0\x80", b""]
     df = spark.createDataFrame([(bytearray(r),) for r in raws], "raw binary")
     got = [r[0] for r in df.select(decode_line(F.col("raw"))).collect()]

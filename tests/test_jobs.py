@@ -51,6 +51,7 @@ def test_written_sets_read_back_exactly(spark, scratch):
 
 
 def test_rerun_replaces_only_its_batches(spark, scratch):
+    # Made-up records for the test.
     a = "s3://b/validated-files/pass/01022026/a.csv"
     c = "s3://b/validated-files/pass/02022026/c.csv"
     first = records(spark, [(a, "inn", None, None, "x", None, None, None, None, None),
@@ -70,6 +71,7 @@ def test_rerun_replaces_only_its_batches(spark, scratch):
 
 
 def test_manifest_cases(spark):
+    # Made-up storage listing and requests for the test.
     objects = spark.createDataFrame(
         [(1, "b", "validated-files/pass/01022026/b.csv"), (2, "b", "validated-files/pass/01022026/c.csv"),
          (3, "b", "validated-files/pass/01022026/d.txt"), (4, "b", "validated-files/pass/01022026/c.csv"),
