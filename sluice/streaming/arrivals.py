@@ -48,14 +48,6 @@ def notice_stream(spark: SparkSession, notices_path: str, schema: StructType,
             .parquet(notices_path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
@@ -70,10 +62,11 @@ class ArrivalIntake:
         self.process_rows = process_rows
 
     def earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-        path = f"{self.root}/{table}"
-        if not _exists(spark, path):
+        """Rows written by earlier micro-batches; every micro-batch writes its folder, so there
+        are some exactly when this is not the first one."""
+        if batch_id == 0:
             return None
-        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+        return spark.read.parquet(f"{self.root}/{table}").filter(F.col("batch_id") < batch_id)
 
     def __call__(self, notices: DataFrame, batch_id: int) -> None:
         spark = notices.sparkSession
@@ -97,7 +90,8 @@ class ArrivalIntake:
             keys = ("batch_folder", "object_id")
             for name, df in (("output", accepted_listings(tagged, self.contract, keep=keys)),
                              ("reject", rejected_listings(tagged, self.contract, keep=keys))):
-                (df.write.mode("overwrite").partitionBy("batch_folder").options(**WRITE_OPTIONS)
+                (df.hint("rebalance", "batch_folder").write.mode("overwrite").partitionBy("batch_folder")
+                 .options(**WRITE_OPTIONS)
                  .csv(_batch_path(self.root, name, batch_id)))
             counts = (audit.filter(F.col("status") == PASS).select("object_id", "batch_folder")
                       .join(count_split(tagged, ["object_id"]), "object_id", "left")
