@@ -6,7 +6,6 @@ import math
 import os
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from sluice import jobs
