@@ -69,3 +69,22 @@ def test_batch_verdict_and_gate_run_shapes(spark, tables_root):
             assert (r.status, r.reason) == ("Fail", "No files passed validation")
         else:
             assert r.status == "Pass" and r.reason is None and len(r.passed.split(",")) == r.n_passed
+
+
+def test_parse_raw_records_matches_python(spark, tables_root):
+    lines = brute.load(tables_root, "landed_lines")
+    first = lines.groupby("object_id").line_no.min().to_dict()
+    want = []
+    for r in lines.itertuples():
+        try:
+            text = bytes(r.raw).decode("utf-8")
+            text = text[:-1] if text.endswith("\r") else text
+        except UnicodeDecodeError:
+            text = None
+        cells = None if text is None else brute.cells(text)
+        blank = None if text is None else text.strip(" ") == ""
+        want.append((r.object_id, r.line_no, text, None if cells is None else tuple(cells),
+                     None if cells is None else len(cells), r.line_no == first[r.object_id], blank))
+    got = [(r.object_id, r.line_no, r.text, None if r.cells is None else tuple(r.cells), r.n_fields, r.is_header,
+            r.is_blank) for r in jobs.parse_raw_records(spark, tables_root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
