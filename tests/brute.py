@@ -97,3 +97,41 @@ def standard_reason(name, address, bedroom, guest):
     if guest is not None and not re.fullmatch(r"[0-9]*", guest):
         return "Invalid Guest Limit"
     return None
+
+
+DATE_FORMATS = [  # (order of the three date numbers, separator, time part)
+    ("mdy", "/", "12h"), ("mdy", "-", "12h"), ("dmy", "/", None), ("dmy", "-", None),
+    ("mdy", "/", "24h"), ("mdy", "-", "24h"), ("dmy", "/", "24h"), ("dmy", "-", "24h"),
+]
+
+
+def parse_expiry(text):
+    """(date or None, format number or None) by the first format that reads a prefix of text."""
+    import datetime
+    if text is None:
+        return None, None
+    num = r"[ \t]*([0-9]+)"
+    for i, (order, sep, time) in enumerate(DATE_FORMATS, start=1):
+        pattern = num + re.escape(sep) + num + re.escape(sep) + num
+        if time == "12h":
+            pattern += " " + num + ":" + num + ":" + num + " ([aApP][mM])"
+        elif time == "24h":
+            pattern += " " + num + ":" + num
+        m = re.match(pattern, text)
+        if not m:
+            continue
+        a, b, y = (int(g) for g in m.groups()[:3])
+        month, day = (a, b) if order == "mdy" else (b, a)
+        if time == "12h":
+            h, mi, s = (int(g) for g in m.groups()[3:6])
+            if not (1 <= h <= 12 and mi <= 59 and s <= 59):
+                continue
+        elif time == "24h":
+            h, mi = (int(g) for g in m.groups()[3:5])
+            if not (h <= 23 and mi <= 59):
+                continue
+        try:
+            return datetime.date(y, month, day), i
+        except ValueError:
+            continue
+    return None, None

@@ -88,3 +88,15 @@ def test_parse_raw_records_matches_python(spark, tables_root):
     got = [(r.object_id, r.line_no, r.text, None if r.cells is None else tuple(r.cells), r.n_fields, r.is_header,
             r.is_blank) for r in jobs.parse_raw_records(spark, tables_root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_expiry_dates_match_python(spark, tables_root):
+    import datetime
+    raws = set(brute.load(tables_root, "listing_records").expiration_date.tolist())
+    want = {}
+    for raw in raws:
+        raw = None if raw is None or raw != raw else raw
+        value, fmt = brute.parse_expiry(raw)
+        want[raw] = (value or datetime.date(2050, 12, 30), fmt)
+    got = {r.raw: (r.value, r.format_no) for r in jobs.parse_expiration_dates(spark, tables_root).collect()}
+    assert got == want
