@@ -135,3 +135,54 @@ def parse_expiry(text):
         except ValueError:
             continue
     return None, None
+
+
+def strict_reasons(root: str) -> dict:
+    """(object_id, line_no) -> first strict reason (or None) for records of ungated CSV files."""
+    objs = load(root, "landed_objects")
+    content = decoded_lines(root)
+    out = {}
+    for o in objs.itertuples():
+        key = o.object_key
+        if not key.startswith("input/") or key.endswith("/") or not key.endswith(".csv"):
+            continue
+        line_nos, texts = content.get(o.object_id, ([], []))
+        if not texts or any(t is None for t in texts):
+            continue
+        names = [norm_header(h) for h in cells(texts[0])]
+        header_ok = sorted(names) == sorted(HEADERS)
+        seen = set()
+        for ln, t in zip(line_nos[1:], texts[1:]):
+            if re.fullmatch(" *", t):
+                continue
+            c = cells(t)
+            dup = tuple(c) in seen
+            seen.add(tuple(c))
+
+            def get(h):
+                if h not in names:
+                    return None
+                i = names.index(h)
+                return (c[i] or None) if i < len(c) else None
+
+            def blank(v):
+                return v is None or v.strip() == ""
+            limits_bad = any(not blank(get(h)) and not re.fullmatch(r"[0-9]+", get(h))
+                             for h in ("Bedroom Limit", "Guest Limit"))
+            date = get("Expiration Date")
+            if dup:
+                reason = "Duplicate record"
+            elif not header_ok:
+                reason = "Schema mismatch"
+            elif len(c) != len(HEADERS):
+                reason = "Incomplete record - missing fields"
+            elif blank(get("Name")) and blank(get("Address")):
+                reason = "Missing mandatory fields"
+            elif limits_bad:
+                reason = "Invalid Bedroom/Guest Limit"
+            elif not blank(date) and parse_expiry(date)[1] is None:
+                reason = "Invalid Expiration Date"
+            else:
+                reason = None
+            out[(o.object_id, ln)] = reason
+    return out

@@ -100,3 +100,8 @@ def test_expiry_dates_match_python(spark, tables_root):
         want[raw] = (value or datetime.date(2050, 12, 30), fmt)
     got = {r.raw: (r.value, r.format_no) for r in jobs.parse_expiration_dates(spark, tables_root).collect()}
     assert got == want
+
+
+def test_strict_reasons_match_python(spark, tables_root):
+    got = {(r.object_id, r.line_no): r.Reject_Reason for r in jobs.strict_reject_reasons(spark, tables_root).collect()}
+    assert got == brute.strict_reasons(tables_root)
