@@ -186,3 +186,35 @@ def strict_reasons(root: str) -> dict:
                 reason = None
             out[(o.object_id, ln)] = reason
     return out
+
+
+def gate_runs(root: str) -> dict:
+    """run_id -> (batch_folder, status, reason, files, n_seen, n_passed, accepted, rejected)."""
+    runs = load(root, "gate_runs")
+    objs = load(root, "landed_objects")
+    verdict = audit(root)
+    out = {}
+    for r in runs.itertuples():
+        folder = r.triggered_at.strftime("%d%m%Y")
+        if r.bucket is None or r.bucket == "":
+            out[r.run_id] = (folder, "Fail", "Bucket name missing in event", "", 0, 0, None, None)
+            continue
+        seen = {}
+        for o in objs.itertuples():
+            k = o.object_key
+            if (o.bucket == r.bucket and k.startswith(f"input/{folder}/") and not k.endswith("/")
+                    and o.uploaded_at <= r.triggered_at):
+                if k not in seen or (o.uploaded_at, o.object_id) > seen[k][:2]:
+                    seen[k] = (o.uploaded_at, o.object_id)
+        passed = sorted((k, v[1]) for k, v in seen.items() if verdict[v[1]] is None)
+        files = ",".join(k.rsplit("/", 1)[-1] for k, _ in passed)
+        if not seen:
+            out[r.run_id] = (folder, "Fail", "No input files", "", 0, 0, None, None)
+        elif not passed:
+            out[r.run_id] = (folder, "Fail", "No files passed validation", "", len(seen), 0, None, None)
+        else:
+            recs = bound_records(root, {oid for _, oid in passed})
+            reasons = [standard_reason(*x[2:]) for x in recs]
+            acc = sum(1 for x in reasons if x is None)
+            out[r.run_id] = (folder, "Pass", None, files, len(seen), len(passed), acc, len(reasons) - acc)
+    return out

@@ -105,3 +105,12 @@ def test_expiry_dates_match_python(spark, tables_root):
 def test_strict_reasons_match_python(spark, tables_root):
     got = {(r.object_id, r.line_no): r.Reject_Reason for r in jobs.strict_reject_reasons(spark, tables_root).collect()}
     assert got == brute.strict_reasons(tables_root)
+
+
+def test_gate_runs_and_scheduled_counts_match_python(spark, scratch, tables_root):
+    want = brute.gate_runs(tables_root)
+    verdicts = {r.run_id: r for r in jobs.gate_run(spark, tables_root, out_root=scratch + "/g").collect()}
+    runs = {r.run_id: r for r in jobs.scheduled_batch_run(spark, tables_root, out_root=scratch + "/s").collect()}
+    got = {k: (v.batch_folder, v.status, v.reason, v.files, v.n_seen, v.n_passed,
+               runs[k].accepted_rows, runs[k].rejected_rows) for k, v in verdicts.items()}
+    assert got == want
