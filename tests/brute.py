@@ -218,3 +218,27 @@ def gate_runs(root: str) -> dict:
             acc = sum(1 for x in reasons if x is None)
             out[r.run_id] = (folder, "Pass", None, files, len(seen), len(passed), acc, len(reasons) - acc)
     return out
+
+
+def batch_verdicts(root: str) -> dict:
+    """(bucket, batch_folder) -> (n_files, n_passed, status, reason, passed)."""
+    runs = load(root, "gate_runs")
+    objs = load(root, "landed_objects")
+    verdict = audit(root)
+    batches = {(r.bucket, r.triggered_at.strftime("%d%m%Y")) for r in runs.itertuples() if r.bucket}
+    latest = {}
+    for o in objs.itertuples():
+        k = o.object_key
+        if k.startswith("input/") and not k.endswith("/"):
+            batches.add((o.bucket, k.split("/")[1]))
+            key = (o.bucket, k)
+            if key not in latest or (o.uploaded_at, o.object_id) > latest[key][:2]:
+                latest[key] = (o.uploaded_at, o.object_id)
+    out = {}
+    for b in batches:
+        files = sorted((k, v[1]) for (bucket, k), v in latest.items() if (bucket, k.split("/")[1]) == b)
+        passed = [k for k, oid in files if verdict[oid] is None]
+        reason = "No input files" if not files else ("No files passed validation" if not passed else None)
+        out[b] = (len(files), len(passed), "Pass" if reason is None else "Fail", reason,
+                  ",".join(k.rsplit("/", 1)[-1] for k in passed))
+    return out

@@ -114,3 +114,9 @@ def test_gate_runs_and_scheduled_counts_match_python(spark, scratch, tables_root
     got = {k: (v.batch_folder, v.status, v.reason, v.files, v.n_seen, v.n_passed,
                runs[k].accepted_rows, runs[k].rejected_rows) for k, v in verdicts.items()}
     assert got == want
+
+
+def test_batch_verdict_matches_python(spark, tables_root):
+    got = {(r.bucket, r.batch_folder): (r.n_files, r.n_passed, r.status, r.reason, r.passed)
+           for r in jobs.batch_verdict(spark, tables_root).collect()}
+    assert got == brute.batch_verdicts(tables_root)
