@@ -242,3 +242,32 @@ def batch_verdicts(root: str) -> dict:
         out[b] = (len(files), len(passed), "Pass" if reason is None else "Fail", reason,
                   ",".join(k.rsplit("/", 1)[-1] for k in passed))
     return out
+
+
+def etl_runs(root: str) -> dict:
+    """request_id -> (status, error, manifest_count, present_count, missing, extra, accepted, rejected)."""
+    reqs = load(root, "etl_requests")
+    objs = load(root, "landed_objects")
+    recs = load(root, "listing_records")
+    tags = {}
+    for r in recs.itertuples():
+        n, a, b, g = (None if v != v else v for v in (r.name, r.address, r.bedroom_limit, r.guest_limit))
+        tags.setdefault(r.source_file, []).append(standard_reason(n, a, b, g))
+    out = {}
+    for q in reqs.itertuples():
+        folder = q.validated_prefix + q.date_folder + "/"
+        present = {o.object_key for o in objs.itertuples()
+                   if o.bucket == q.bucket and o.object_key.startswith(folder)
+                   and "/" not in o.object_key[len(folder):] and o.object_key.endswith(".csv")}
+        names = {k.rsplit("/", 1)[-1] for k in present}
+        manifest = {f.strip(" ") for f in q.files.split(",")} - {""}
+        missing = ",".join(sorted(manifest - names))
+        extra = ",".join(sorted(names - manifest))
+        if not names:
+            out[q.request_id] = ("Failed", "No CSV files found in validated folder.", len(manifest), 0, missing, extra,
+                                 None, None)
+            continue
+        reasons = [t for k in present for t in tags.get(f"s3://{q.bucket}/{k}", [])]
+        acc = sum(1 for t in reasons if t is None)
+        out[q.request_id] = ("Succeeded", None, len(manifest), len(names), missing, extra, acc, len(reasons) - acc)
+    return out

@@ -100,3 +100,9 @@ def test_etl_run_counts(spark, scratch, tables_root):
     for r in t.requests.join(spark.createDataFrame(out), "request_id").collect():
         by_batch.setdefault((r.bucket, r.date_folder), set()).add((r.accepted_rows, r.rejected_rows))
     assert all(len(v) == 1 for v in by_batch.values())
+
+
+def test_etl_run_matches_python(spark, scratch, tables_root):
+    from tests import brute
+    got = {r.request_id: tuple(r)[1:] for r in jobs.etl_run(spark, tables_root, out_root=scratch).collect()}
+    assert got == brute.etl_runs(tables_root)
