@@ -271,3 +271,37 @@ def etl_runs(root: str) -> dict:
         acc = sum(1 for t in reasons if t is None)
         out[q.request_id] = ("Succeeded", None, len(manifest), len(names), missing, extra, acc, len(reasons) - acc)
     return out
+
+
+def backfill(root: str, lo, hi) -> dict:
+    """(bucket, folder) -> (status, reason, n_files, n_passed, accepted, rejected) for folders in [lo, hi]."""
+    import datetime
+    objs = load(root, "landed_objects")
+    verdict = audit(root)
+    latest = {}
+    for o in objs.itertuples():
+        k = o.object_key
+        m = re.match(r"input/([0-9]{8})/", k)
+        if not m or k.endswith("/"):
+            continue
+        try:
+            d = datetime.datetime.strptime(m.group(1), "%d%m%Y").date()
+        except ValueError:
+            continue
+        if lo <= d <= hi:
+            key = (o.bucket, k)
+            if key not in latest or (o.uploaded_at, o.object_id) > latest[key][:2]:
+                latest[key] = (o.uploaded_at, o.object_id)
+    out = {}
+    for (bucket, k), (_, oid) in latest.items():
+        out.setdefault((bucket, k.split("/")[1]), []).append(oid)
+    result = {}
+    for b, oids in out.items():
+        passed = {o for o in oids if verdict[o] is None}
+        if not passed:
+            result[b] = ("Fail", "No files passed validation", len(oids), 0, None, None)
+            continue
+        reasons = [standard_reason(*x[2:]) for x in bound_records(root, passed)]
+        acc = sum(1 for t in reasons if t is None)
+        result[b] = ("Pass", None, len(oids), len(passed), acc, len(reasons) - acc)
+    return result

@@ -106,3 +106,12 @@ def test_etl_run_matches_python(spark, scratch, tables_root):
     from tests import brute
     got = {r.request_id: tuple(r)[1:] for r in jobs.etl_run(spark, tables_root, out_root=scratch).collect()}
     assert got == brute.etl_runs(tables_root)
+
+
+def test_backfill_matches_python(spark, scratch, tables_root):
+    import datetime
+    from tests import brute
+    lo, hi = datetime.date(2026, 2, 1), datetime.date(2026, 4, 30)
+    got = {(r.bucket, r.batch_folder): tuple(r)[2:]
+           for r in jobs.backfill_batches(spark, tables_root, lo, hi, out_root=scratch).collect()}
+    assert got == brute.backfill(tables_root, lo, hi)
