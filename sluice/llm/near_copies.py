@@ -222,7 +222,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_colu
     blocks = clusters.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = clusters.join(blocks, "root").select("root", "blocks", "id", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
     sets = F.arrow_udf(_sets(words), "array<long>")
-    candidates = saved(placed.join(texts, "id").select("root", "block", "blocks", "id", sets("text").alias("shingles")), "candidates")
+    candidates = saved(placed.hint("merge").join(texts, "id").select("root", "block", "blocks", "id", sets("text").alias("shingles")), "candidates")
     roots = components(_confirmed(candidates, percent)).select(F.col("node").alias("least"), "root")
     found = marks.join(classes.withColumnRenamed("id", "least"), same_set, "left").join(roots, "least", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "least", "id"))
