@@ -31,6 +31,9 @@ END = "</w>"
 #: White space is as Unicode has it, without the four separators that str.split also takes.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+#: The rule by which these files split folded text, and what it comes to for printable ASCII.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ASCII = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _NEVER = float("inf")
 #: How many words and table states a task keeps before it starts afresh.
 MOST_WORDS, MOST_STATES, LONG_WORD = 300_000, 500_000, 60
@@ -136,13 +139,20 @@ class Tokenizer:
         # Unicode's tables differ by version, so folding and splitting are left to the file's own library.
         rules = tokenizers.Tokenizer.from_str(json.dumps(parts | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.fold, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        # Printable ASCII needs no tables, so most words are split right here.
+        pattern = next((p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"), None)
+        self.split_ascii = _ASCII.findall if pattern == _PATTERN else None
         self.words: dict[str, tuple[int, ...]] = {}
         self.pieces: dict[str, list[int]] = {}
 
     def _word(self, word: str) -> tuple[int, ...]:
         """Ids of a stretch of text without white space."""
+        if self.split_ascii and word.isascii() and word.isprintable():
+            pieces = self.split_ascii(word.lower())
+        else:
+            pieces = [piece for piece, _ in self.split(self.fold(word))]
         ids = []
-        for piece, _ in self.split(self.fold(word)):
+        for piece in pieces:
             found = self.pieces.get(piece)
             if found is None:
                 found = self.automaton.encode(piece)
