@@ -122,6 +122,21 @@ class MergeAutomaton:
         return ids[::-1]
 
 
+class _Memory(dict):
+    """What a function gave for the short words seen of late."""
+
+    def __init__(self, function):
+        self.function = function
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        found = self.function(word)
+        if len(self) >= MOST_WORDS:
+            self.clear()
+        if len(word) <= LONG_WORD:
+            self[word] = found
+        return found
+
+
 class Tokenizer:
     """A tokenizer file: how it splits and folds text, its special tokens, and its automaton."""
 
@@ -142,7 +157,7 @@ class Tokenizer:
         # Printable ASCII needs no tables, so most words are split right here.
         pattern = next((p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"), None)
         self.split_ascii = _ASCII.findall if pattern == _PATTERN else None
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words = _Memory(self._word)
         self.pieces: dict[str, list[int]] = {}
 
     def _word(self, word: str) -> tuple[int, ...]:
@@ -163,16 +178,6 @@ class Tokenizer:
             ids += found
         return tuple(ids)
 
-    def _ids(self, word: str) -> tuple[int, ...]:
-        found = self.words.get(word)
-        if found is None:
-            found = self._word(word)
-            if len(self.words) >= MOST_WORDS:
-                self.words.clear()
-            if len(word) <= LONG_WORD:
-                self.words[word] = found
-        return found
-
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; a null is empty."""
         parts = self.find_special.split(text or "") if self.find_special and "<" in (text or "") else [text or ""]
@@ -182,7 +187,7 @@ class Tokenizer:
                 ids.append((self.special[part],))
             else:
                 words = _SPACE.split(part) if _SEPARATORS.search(part) else part.split()
-                ids.extend(map(self._ids, words))
+                ids.extend(map(self.words.__getitem__, words))
         return np.fromiter(itertools.chain.from_iterable(ids), np.int32)
 
     def decode(self, ids: list[int]) -> str:

@@ -134,7 +134,7 @@ def repeated_windows(texts: DataFrame, length: int = 400, gram: int | None = Non
     runs = saved(texts.mapInArrow(_leading_runs(length, gram), _RUNS), "repeat_runs")
     whole, opened = _radix_pass(runs, "repeat_first")
     opened = opened.groupBy("doc").agg(F.collect_list(F.struct("at", "size")).alias("runs"))
-    contexts = saved(texts.join(opened.hint("merge"), "doc").dropDuplicates(["doc"]).select("doc", "text", "runs").mapInArrow(_contexts(length), _OPEN), "repeat_contexts")
+    contexts = saved(texts.join(opened.hint("merge"), "doc").select("doc", "text", "runs").mapInArrow(_contexts(length), _OPEN), "repeat_contexts")
     shorter = saved(contexts.mapInArrow(_shorter_runs(length, gram, RUN), _RUNS), "repeat_short_runs")
     parts, opened = _radix_pass(shorter, "repeat_second")
     opened = opened.join(contexts.select("doc", "base", "data"), ["doc", "base"]).select("doc", "base", "at", "size", "data")
