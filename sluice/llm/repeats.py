@@ -96,6 +96,7 @@ def _shorter_runs(length: int, gram: int, run: int):
     """
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for doc, base, at, size, data in zip(*(c.to_pylist() for c in batch.columns)):
                 hashes = RangeHashes(np.frombuffer(data, np.uint8))
                 lead = int(np.argmin(hashes.of_every(gram) & ~_LOW))
@@ -107,7 +108,9 @@ def _shorter_runs(length: int, gram: int, run: int):
                 common = mix(hashes.of(high, high - run + 1 + length) + group[first - window[0]].astype(np.uint64))
                 whole = mix(hashes.of(first, last + length) + (lead - first).astype(np.uint64) * np.uint64(BASE))
                 same = np.full(len(first), doc), np.full(len(first), base)
-                yield _batch(_RUNS, (common.view(np.int64), whole.view(np.int64), *same, first + base, last - first + 1))
+                rows.append((common.view(np.int64), whole.view(np.int64), *same, first + base, last - first + 1))
+            if rows:
+                yield _batch(_RUNS, map(np.concatenate, zip(*rows)))
     return of_batches
 
 
