@@ -116,5 +116,5 @@ def cyclic_weights(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) ->
 
 
 def sized(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """Id, source and size in words of each document: all that mixing needs, without the texts."""
-    return documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
+    """Id, source and size in words of each document: all that mixing needs, saved so that texts are read once."""
+    return saved(documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")), "sized")
