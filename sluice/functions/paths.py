@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def parent_prefix(key: Column) -> Column:
     return F.regexp_extract(key, "^(.*/)", 1)
 
 
-def stamped_lineage(stem: Column, run_ts: Column) -> Column:
-    """'<stem>_<yyyyMMddHHmmss>' for a run timestamp."""
-    return F.concat_ws("_", stem, F.date_format(run_ts, "yyyyMMddHHmmss"))
+def stamped_lineage(stem: Column, run_ts: datetime) -> Column:
+    """'<stem>_<yyyyMMddHHmmss>' for a run timestamp, as its clock shows it in any time zone."""
+    return F.concat_ws("_", stem, F.lit(f"{run_ts:%Y%m%d%H%M%S}"))
 
 
 def storage_url(bucket: Column, key: Column) -> Column:

@@ -3,14 +3,12 @@
 Every function here has the signature ``(spark, root) -> DataFrame`` so a
 scheduler, a notebook or a test can run any job by name. Jobs that write
 outputs put them in a new folder under the cluster's shared folder unless an
-output root is passed. Date ranges and run timestamps have defaults that
-cover the whole intake period; pass others for narrower runs.
+output root is passed. Jobs over a range of dates, or that stamp a run's time,
+take these as further arguments.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +23,6 @@ from sluice.sources import lines as line_source
 from sluice.sources import objects as object_source
 from sluice.sources.tables import Intake
 
-# Whole intake period: batch folders run from early January to the end of June 2026.
-FROM_DATE = date(2026, 1, 1)
-TO_DATE = date(2026, 6, 30)
-RUN_TS = datetime(2026, 7, 1, 6, 0, 0)
-
 
 def _t(spark: SparkSession, root: str) -> Intake:
     return Intake(spark, root)
@@ -50,7 +43,7 @@ def list_landed_files(spark, root):
     return object_source.list_landed_files(_t(spark, root).objects)
 
 
-def select_batch_objects(spark, root, from_date=FROM_DATE, to_date=TO_DATE):
+def select_batch_objects(spark, root, from_date, to_date):
     return object_source.select_batch_objects(_t(spark, root).objects, from_date, to_date)
 
 
@@ -204,7 +197,7 @@ def cross_fill_name_address(spark, root):
     return transforms.cross_fill_name_address(_t(spark, root).records)
 
 
-def stamped_lineage_ids(spark, root, run_ts=RUN_TS):
+def stamped_lineage_ids(spark, root, run_ts):
     return transforms.stamped_lineage_ids(_t(spark, root).records, run_ts)
 
 
@@ -323,7 +316,7 @@ def scheduled_batch_run(spark, root, out_root=None):
     return batch.scheduled_batch_run(t.runs, t.objects, t.lines, out_root or run_folder(spark, "scheduled_batch_run"))
 
 
-def backfill_batches(spark, root, from_date=FROM_DATE, to_date=TO_DATE, out_root=None):
+def backfill_batches(spark, root, from_date, to_date, out_root=None):
     t = _t(spark, root)
     return batch.backfill_batches(t.objects, t.lines, from_date, to_date,
                                   out_root or run_folder(spark, "backfill_batches"))
@@ -344,7 +337,7 @@ def schema_mismatch_rejects(spark, root):
     return strict.schema_mismatch_rejects(t.objects, t.lines)
 
 
-def strict_etl_run(spark, root, run_ts=RUN_TS, out_root=None):
+def strict_etl_run(spark, root, run_ts, out_root=None):
     t = _t(spark, root)
     return strict.strict_etl_run(t.objects, t.lines, out_root or run_folder(spark, "strict_etl_run"), run_ts,
                                  table_names=("strict_accepted_listings", "strict_rejected_listings"))

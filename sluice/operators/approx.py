@@ -4,19 +4,12 @@ Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
 Greenwald-Khanna summary behind ``percentile_approx``; both keep a fixed-size
 buffer per group and merge map-side, so no raw values are shuffled.
 
-Heavy hitters use one pass with bounded output per task: every task counts
-the names of its partition exactly and emits only its ``k`` largest counts
-plus its row total. Dropping the rest undercounts a name by at most
-``n_task / (k + 1)`` per task, so the summed estimate is within ``N / (k + 1)``
-of the truth; with ``k = 2000`` that is 0.05% of all rows, and the ``0.95%``
-cut-off keeps every name with at least 1% of rows and none below 0.9%.
+Heavy hitters come from a frequent-items sketch (``approx_top_k``), which also
+has a fixed size and merges map-side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,28 +60,15 @@ def approx_limit_quantiles(records: DataFrame, contract: Contract = LISTINGS, ac
                       F.get("b", 0).cast("int").alias("bedroom_p50"), F.get("b", 1).cast("int").alias("bedroom_p90"))
 
 
-def _partition_top_counts(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            vc = pdf["name"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        top = counts.nlargest(k)
-        yield pd.DataFrame({"name": list(top.index) + [None],
-                            "n": list(top.values.astype("int64")) + [int(counts.sum())]})
-    return run
-
+def approx_top_names(records: DataFrame, contract: Contract = LISTINGS, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Cleaned operator names holding at least ``share`` of all named rows, in one pass.
 
-def approx_top_names(records: DataFrame, contract: Contract = LISTINGS, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Cleaned operator names holding at least ``share`` of all named rows, in one pass."""
+    A frequent-items sketch of ``tracked`` counters is off by at most 3.5 / ``tracked`` of all rows.
+    """
     name = clean_name(F.col(contract.column(contract.name_header)))
     names = records.select(name.alias("name")).filter(F.col("name").isNotNull() & (F.col("name") != ""))
-    partial = names.mapInPandas(_partition_top_counts(k), "name string, n long")
-    est = partial.groupBy("name").agg(F.sum("n").alias("n"))
-    total = est.filter(F.col("name").isNull()).agg(F.sum("n")).scalar()
-    cutoff = share - 1.0 / (k + 1)
-    return (est.filter(F.col("name").isNotNull() & (F.col("n") >= F.lit(cutoff) * total))
-            .select("name", F.col("n").cast("double").alias("est_rows"),
-                    (F.col("n") / total).cast("double").alias("share")))
+    cutoff = share - 3.5 / tracked
+    top = names.agg(F.count("name").alias("total"), F.expr(f"approx_top_k(name, {int(1 / cutoff) + 1}, {tracked})").alias("top"))
+    found = top.select("total", F.explode("top").alias("top")).filter(F.col("top.count") >= cutoff * F.col("total"))
+    return found.select(F.col("top.item").alias("name"), F.col("top.count").cast("double").alias("est_rows"),
+                        (F.col("top.count") / F.col("total")).alias("share"))

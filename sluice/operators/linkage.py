@@ -5,9 +5,8 @@ source files and whose edges join files that share an identical record. No
 pair list is ever built inside a record group: each file holding a record
 is linked to the group's least file (a star), which keeps the edge count
 linear in the (record, file) pairs even for a record repeated in a third of
-all files. Components are found by iterated min-label propagation; each
-round's labels are checkpointed to the shared checkpoint folder so lineage
-stays short and a lost executor recomputes only one round.
+all files. Chains of any length are followed to their end, in a number of
+rounds that grows with the logarithm of the chain (see ``components``).
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.contract import Contract
 from sluice.functions.text import clean_name
+from sluice.operators.components import components
 from sluice.presets import LISTINGS
 
 
@@ -26,41 +26,23 @@ def record_key(cols: list[str]) -> Column:
 
 
 def shared_record_edges(records: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
-    """(src, dst) edges from each file to the least file sharing one of its records."""
+    """(node, other) edges from each file to the least file sharing one of its records."""
     pairs = records.select("source_file", record_key(list(contract.record_columns)).alias("rec")).distinct()
     anchors = (pairs.groupBy("rec")
                .agg(F.min("source_file").alias("anchor"), F.count(F.lit(1)).alias("n_files"))
                .filter(F.col("n_files") > 1))
     return (pairs.join(anchors, "rec")
-            .select(F.col("source_file").alias("src"), F.col("anchor").alias("dst"))
-            .filter(F.col("src") != F.col("dst"))
+            .select(F.col("source_file").alias("node"), F.col("anchor").alias("other"))
+            .filter(F.col("node") != F.col("other"))
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) with component = least node of its component, for undirected edges."""
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = (both.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both.src == labels.node)
-                   .select(F.col("dst").alias("node"), F.col("label")))
-        new = (labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def resubmission_groups(records: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
     """Files in chains linked by identical records, with the chain's least file and size."""
-    comp = connected_components(shared_record_edges(records, contract))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (comp.join(sizes, "component")
-            .select(F.col("node").alias("source_file"), F.col("component").alias("group_id"), "group_size"))
+    comp = components(shared_record_edges(records, contract))
+    sizes = comp.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
+    return (comp.join(sizes, "root")
+            .select(F.col("node").alias("source_file"), F.col("root").alias("group_id"), "group_size"))
 
 
 def name_key(name: Column) -> Column:
@@ -76,6 +58,18 @@ def address_key(address: Column) -> Column:
     return F.trim(s)
 
 
+def with_listing_key(rows: DataFrame, name: Column, address: Column) -> DataFrame:
+    """Add the key of the listing that a row describes: name_key and address_key.
+
+    A row without letters in its name is known by its address alone; one that has
+    no address either is known by whatever its name holds.
+    """
+    by_name, by_address = F.coalesce(name_key(name), F.lit("")), F.coalesce(address_key(address), F.lit(""))
+    bare = F.coalesce(F.lower(F.trim(name)), F.lit(""))
+    return (rows.withColumn("address_key", by_address)
+            .withColumn("name_key", F.when((by_name == "") & (F.col("address_key") == ""), bare).otherwise(by_name)))
+
+
 def listing_entity_resolution(records: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
     """Group raw (name, address) variants into listing entities.
 
@@ -87,13 +81,10 @@ def listing_entity_resolution(records: DataFrame, contract: Contract = LISTINGS)
     name = F.col(contract.column(contract.name_header))
     address = F.col(contract.column(contract.address_header))
     variants = (records.groupBy(name.alias("Name"), address.alias("Address"))
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("name_key", name_key(F.col("Name")))
-                .withColumn("address_key", F.coalesce(address_key(F.col("Address")), F.lit("")))
-                .filter(F.col("name_key").isNotNull() & (F.col("name_key") != "")))
-    entity = F.sha2(F.concat_ws("|", "name_key", "address_key"), 256).substr(1, 16)
-    variants = variants.withColumn("entity_id", entity)
-    per_entity = variants.groupBy("entity_id").agg(F.sum("rows").alias("entity_rows"),
+                .agg(F.count(F.lit(1)).alias("rows")))
+    variants = with_listing_key(variants, F.col("Name"), F.col("Address"))
+    entity = F.sha2(F.concat_ws("|", "name_key", "address_key"), 256)
+    per_entity = variants.groupBy("name_key", "address_key").agg(F.sum("rows").alias("entity_rows"),
                                                    F.count(F.lit(1)).alias("n_variants"))
-    return (variants.join(per_entity, "entity_id")
+    return (variants.join(per_entity, ["name_key", "address_key"]).withColumn("entity_id", entity)
             .select("Name", "Address", "entity_id", "name_key", "address_key", "rows", "entity_rows", "n_variants"))

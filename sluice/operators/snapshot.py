@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.contract import Contract
 from sluice.functions.dates import folder_date
 from sluice.operators.cleaning import accepted_listings
-from sluice.operators.linkage import address_key, name_key
+from sluice.operators.linkage import with_listing_key
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import tag_reject_reasons
 from sluice.presets import LISTINGS
@@ -27,10 +27,8 @@ def snapshot_rows(records: DataFrame, contract: Contract = LISTINGS) -> DataFram
     """Accepted, cleaned rows with their batch date and listing key."""
     tagged = with_batch(tag_reject_reasons(records, contract))
     rows = accepted_listings(tagged, contract, keep=("bucket", "batch_folder", "source_file"))
-    return (rows.withColumn("batch_date", folder_date(F.col("batch_folder")))
-            .withColumn("name_key", name_key(F.col(contract.name_header)))
-            .withColumn("address_key", F.coalesce(address_key(F.col(contract.address_header)), F.lit("")))
-            .filter(F.col("name_key").isNotNull() & (F.col("name_key") != "")))
+    rows = rows.withColumn("batch_date", folder_date(F.col("batch_folder")))
+    return with_listing_key(rows, F.col(contract.name_header), F.col(contract.address_header))
 
 
 def merge_snapshot(current: DataFrame, incoming: DataFrame) -> DataFrame:

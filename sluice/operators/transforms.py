@@ -107,7 +107,7 @@ def stamped_lineage_ids(records: DataFrame, run_ts, contract: Contract = LISTING
     files = records.select("source_file").distinct()
     stem = file_stem(F.col("source_file"), contract.suffix)
     return files.select("source_file",
-                        stamped_lineage(stem, F.lit(run_ts).cast("timestamp_ntz")).alias("Data_Lineage_ID"))
+                        stamped_lineage(stem, run_ts).alias("Data_Lineage_ID"))
 
 
 def source_file_stems(records: DataFrame, contract: Contract = LISTINGS) -> DataFrame:

@@ -19,7 +19,7 @@ from sluice.operators.cleaning import accepted_listings, rejected_listings
 from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import count_split, tag_reject_reasons
-from sluice.plans.sinks import BATCH_KEYS, READ_OPTIONS, write_replacing, write_sets
+from sluice.plans.sinks import BATCH_KEYS, READ_OPTIONS, write_per_file, write_sets
 from sluice.presets import LISTINGS
 
 
@@ -79,17 +79,22 @@ def write_batch_outputs(records: DataFrame, out_root: str, contract: Contract =
     return save_summary(batches, f"{out_root.rstrip('/')}/batches")
 
 
-PER_SOURCE_KEYS = ("bucket", "batch_folder", "source")
+#: Files of one name in nested folders are told apart by a hash of their whole path.
+PER_SOURCE_KEYS = ("bucket", "batch_folder", "source", "file_id")
+#: Marks the catalog tables that this library made, and may replace.
+OWNER = "Listing outputs written by sluice"
 
 
 def write_per_source_outputs(records: DataFrame, out_root: str, contract: Contract = LISTINGS) -> DataFrame:
     """One accepted and one rejected output per source file, under its batch's folders."""
     tagged = (with_batch(tag_reject_reasons(records, contract))
-              .withColumn("source", file_stem(F.col("source_file"), contract.suffix)))
+              .withColumn("source", file_stem(F.col("source_file"), contract.suffix))
+              .withColumn("file_id", F.hex(F.xxhash64("source_file"))))
     root = out_root.rstrip("/")
-    write_replacing(accepted_listings(tagged, contract, keep=PER_SOURCE_KEYS), f"{root}/output", PER_SOURCE_KEYS)
-    write_replacing(rejected_listings(tagged, contract, keep=PER_SOURCE_KEYS), f"{root}/reject", PER_SOURCE_KEYS)
-    files = (count_split(tagged, ["source_file", *BATCH_KEYS, "source"])
+    counts = count_split(tagged, ["source_file", *PER_SOURCE_KEYS])
+    write_per_file(accepted_listings(tagged, contract, keep=PER_SOURCE_KEYS),
+                   rejected_listings(tagged, contract, keep=PER_SOURCE_KEYS), root, counts, PER_SOURCE_KEYS)
+    files = (counts
              .select("source_file", "bucket", "batch_folder", F.col("source").alias("stem"),
                      "accepted_rows", "rejected_rows"))
     return save_summary(files, f"{root}/files")
@@ -98,11 +103,17 @@ def write_per_source_outputs(records: DataFrame, out_root: str, contract: Contra
 def register_output_tables(spark: SparkSession, out_root: str, accepted_schema, rejected_schema,
                            names: tuple[str, str] = ("accepted_listings", "rejected_listings"),
                            keys: tuple[str, ...] = BATCH_KEYS) -> list[str]:
-    """Publish the accepted and rejected outputs as external CSV tables in the session catalog."""
+    """Publish the accepted and rejected outputs as external CSV tables in the session catalog.
+
+    A table of that name is replaced only if this library made it; any other stops the job.
+    """
     root = out_root.rstrip("/")
     for name, schema, folder in ((names[0], accepted_schema, "output"), (names[1], rejected_schema, "reject")):
         full = StructType([f for f in schema.fields if f.name not in keys]
                           + [StructField(k, StringType()) for k in keys])
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=f"{root}/{folder}", source="csv", schema=full, **READ_OPTIONS)
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).description != OWNER:
+                raise ValueError(f"the catalog has a table {name} that this library did not make")
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=f"{root}/{folder}", source="csv", schema=full, description=OWNER, **READ_OPTIONS)
     return list(names)

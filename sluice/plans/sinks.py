@@ -14,6 +14,7 @@ an empty field. ``read_outputs`` reads a set back exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -89,3 +90,23 @@ def write_sets(accepted: DataFrame, rejected: DataFrame, root: str, batches: Dat
             empty = [tuple(r) for r in batches.filter(F.col(count) == 0).select(*keys).collect()]
             schema = StructType([f for f in df.schema.fields if f.name not in keys])
             clear_batches(spark, schema, path, keys, empty)
+
+
+def write_per_file(accepted: DataFrame, rejected: DataFrame, root: str, files: DataFrame, keys: tuple[str, ...]) -> None:
+    """Write both sets with a folder per file, and empty what an earlier run left of a set that a file no longer has.
+
+    ``files`` lists the keys of this run's files with ``accepted_rows`` and ``rejected_rows``. Only
+    folders that exist, were written by an earlier run and have no rows now are emptied one by one.
+    """
+    spark = accepted.sparkSession
+    for df, name, count in ((accepted, "output", "accepted_rows"), (rejected, "reject", "rejected_rows")):
+        path = f"{root.rstrip('/')}/{name}"
+        none = files.filter(F.col(count) == 0).select(*[F.col(k).cast("string").alias(k) for k in keys])
+        schema = StructType([f for f in df.schema.fields if f.name not in keys])
+        try:
+            earlier = read_outputs(spark, path, schema, keys).select(*keys).distinct()
+            stale = [tuple(r) for r in none.join(earlier, list(keys)).collect()]
+        except AnalysisException:  # nothing was written here yet
+            stale = []
+        write_replacing(df, path, keys)
+        clear_batches(spark, schema, path, keys, stale)

@@ -28,12 +28,12 @@ from sluice.operators.headers import position
 from sluice.operators.rules import REASON, first_failure
 from sluice.operators.transforms import cross_fill
 from sluice.plans.etl import register_output_tables, save_summary
-from sluice.plans.sinks import write_replacing
+from sluice.plans.sinks import write_per_file
 from sluice.presets import LISTINGS
 from sluice.sources.lines import parsed_lines
 
 EXPIRY = "_expiry"
-STRICT_KEYS = ("bucket", "batch_folder", "source")
+STRICT_KEYS = ("bucket", "batch_folder", "source", "object_id")
 
 
 def strict_files(objects: DataFrame, lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
@@ -125,7 +125,7 @@ def strict_cleaned_columns(contract: Contract, run_ts) -> list[Column]:
         lat.alias("Loc_Latitude"), lon.alias("Loc_Longitude"),
         truncate_to_int(col(gx), dx).alias("GIS_Easting"),
         truncate_to_int(col(gy), dy).alias("GIS_Northing"),
-        stamped_lineage(stem, F.lit(run_ts).cast("timestamp_ntz")).alias("Data_Lineage_ID"),
+        stamped_lineage(stem, run_ts).alias("Data_Lineage_ID"),
     ]
 
 
@@ -143,8 +143,9 @@ def strict_etl_run(objects: DataFrame, lines: DataFrame, out_root: str, run_ts,
     accepted = tagged.filter(F.col(REASON).isNull()).select(*STRICT_KEYS, *strict_cleaned_columns(contract, run_ts))
     rejected = tagged.filter(F.col(REASON).isNotNull()).select(
         *STRICT_KEYS, *[F.col(c).alias(h) for h, c in zip(contract.headers, contract.record_columns)], REASON)
-    write_replacing(accepted, f"{root}/output", STRICT_KEYS)
-    write_replacing(rejected, f"{root}/reject", STRICT_KEYS)
+    ran = tagged.groupBy(*STRICT_KEYS).agg(F.count_if(F.col(REASON).isNull()).alias("accepted_rows"),
+                                           F.count_if(F.col(REASON).isNotNull()).alias("rejected_rows"))
+    write_per_file(accepted, rejected, root, ran, STRICT_KEYS)
 
     r = F.col(REASON)
     counts = tagged.groupBy("object_id").agg(

@@ -64,7 +64,7 @@ def list_files(spark: SparkSession, root: str, bucket: str | None = None) -> Dat
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root`` shaped like ``landed_lines`` (raw bytes, 1-based)."""
-    text = (spark.read.option("recursiveFileLookup", "true").text(root)
+    text = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
             .select(F.col("value").cast("binary").alias("raw"),
                     F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("block"),

@@ -67,10 +67,6 @@ def test_approx_top_names_bounds(spark, tables_root):
             assert name not in got
     for name, est in got.items():
         assert abs(est - counts[name]) <= 0.001 * total
-    # A tiny summary size still never overcounts and undercounts by at most N / (k + 1).
-    small = {r.name: r.est_rows for r in approx_top_names(Intake(spark, tables_root).records, k=5).collect()}
-    for name, est in small.items():
-        assert counts[name] - total / 6 <= est <= counts[name]
 
 
 def union_find_groups(recs):
@@ -123,3 +119,32 @@ def test_type_classifier_beats_chance_on_held_out_rows(spark):
     acc = pred.filter(F.col("predicted_type") == F.col("label_text")).count() / max(pred.count(), 1)
     classes = test.select("label_text").distinct().count()
     assert acc > 1.0 / classes
+
+
+RECORD = ("source_file string, name string, address string, listing_type string, bedroom_limit string, "
+          "guest_limit string, expiration_date string, location string, grid_x string, grid_y string")
+
+
+def record(source, name, address=None):
+    return (source, name, address, None, None, "2", None, None, None, None)
+
+
+def test_a_chain_of_300_files_is_one_group(spark):
+    # Made-up records: each file shares one with the file before it.
+    files = [f"s3://b/validated-files/pass/01022026/{i:03}.csv" for i in range(300)]
+    rows = [record(f, f"inn {j}") for i, f in enumerate(files) for j in (i, i + 1)]
+    got = linkage.resubmission_groups(spark.createDataFrame(rows, RECORD)).collect()
+    assert {(r.group_id, r.group_size) for r in got} == {(files[0], 300)} and len(got) == 300
+
+
+def test_listings_without_a_usable_name_are_kept(spark):
+    # Made-up records: no name, a name of digits, and the same listing in two spellings.
+    day = "s3://b/validated-files/pass/{}022026/a.csv".format
+    rows = [record(day("01"), None, "5 Elm St"), record(day("01"), "24", "6 Elm St"),
+            record(day("01"), "Sea Inn", "07 Elm St"), record(day("02"), "3 sea  inn", "7 elm st.")]
+    records = spark.createDataFrame(rows, RECORD)
+    current = {r.address_key: r.source_file for r in snapshot.listing_snapshot(records).collect()}
+    assert current == {"5 elm st": day("01"), "6 elm st": day("01"), "7 elm st": day("02")}
+    entities = {r.Address: (r.entity_id, r.entity_rows) for r in linkage.listing_entity_resolution(records).collect()}
+    assert len({e for e, _ in entities.values()}) == 3
+    assert entities["07 Elm St"] == entities["7 elm st."] and entities["07 Elm St"][1] == 2

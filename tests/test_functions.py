@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import csv
 
 import pytest
@@ -72,7 +74,7 @@ def test_parse_dates(spark):
 def test_lineage(spark):
     values = ["s3://b/validated-files/pass/05012026/weekly batch 5.csv", "s3://b/x/north+east 7.csv", "s3://b/x/a.CSV"]
     assert one_col(spark, values, file_stem) == ["weekly batch 5", "north+east 7", "a.CSV"]
-    ts = F.lit("2026-07-01 06:05:09").cast("timestamp_ntz")
+    ts = datetime(2026, 7, 1, 6, 5, 9)
     assert one_col(spark, ["s3://b/x/a.csv"], lambda c: stamped_lineage(file_stem(c), ts)) == ["a_20260701060509"]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sluice import jobs
@@ -12,7 +14,8 @@ from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import tag_reject_reasons
 from sluice.plans import etl
-from sluice.plans.sinks import BATCH_KEYS
+from sluice.plans.sinks import BATCH_KEYS, read_outputs
+from sluice.sources.objects import select_batch_objects
 from sluice.sources.tables import Intake
 from tests.helpers import rows_of
 
@@ -115,3 +118,42 @@ def test_backfill_matches_python(spark, scratch, tables_root):
     got = {(r.bucket, r.batch_folder): tuple(r)[2:]
            for r in jobs.backfill_batches(spark, tables_root, lo, hi, out_root=scratch).collect()}
     assert got == brute.backfill(tables_root, lo, hi)
+
+
+def per_file(spark, scratch, rows):
+    """Rows of each set by file name and folder id, after a run over made-up records."""
+    df = records(spark, [(f, "inn", None, None, limit, None, None, None, None, None) for f, limit in rows])
+    etl.write_per_source_outputs(df, scratch)
+    tagged = with_batch(tag_reject_reasons(df))
+    sets = (("output", accepted_listings(tagged).schema), ("reject", rejected_listings(tagged).schema))
+    return {name: sorted((r["source"], r["count"]) for r in
+                         read_outputs(spark, f"{scratch}/{name}", schema, etl.PER_SOURCE_KEYS)
+                         .groupBy("source", "file_id").count().collect()) for name, schema in sets}
+
+
+def test_per_file_outputs_of_a_rerun_replace_both_sets(spark, scratch):
+    a = "s3://b/validated-files/pass/01022026/a.csv"
+    nested = "s3://b/validated-files/pass/01022026/more/a.csv"
+    first = per_file(spark, scratch, [(a, "1"), (a, "x"), (nested, "2")])
+    assert first == {"output": [("a", 1), ("a", 1)], "reject": [("a", 1)]}
+    again = per_file(spark, scratch, [(a, "1"), (a, "2")])
+    assert again == {"output": [("a", 1), ("a", 2)], "reject": []}
+
+
+def test_a_foreign_table_is_never_replaced(spark, scratch):
+    spark.sql("CREATE TABLE foreign_listings (a INT) USING parquet")
+    try:
+        spark.sql("INSERT INTO foreign_listings VALUES (1)")
+        schema = spark.range(1).schema
+        with pytest.raises(ValueError):
+            etl.register_output_tables(spark, scratch, schema, schema, ("foreign_listings", "own_rejects"))
+        assert spark.table("foreign_listings").count() == 1
+    finally:
+        spark.sql("DROP TABLE foreign_listings")
+
+
+def test_a_july_batch_is_selected_by_its_date(spark):
+    row = [(1, "b", "input/02072026/a.csv")]
+    objects = spark.createDataFrame(row, "object_id long, bucket string, object_key string")
+    objects = objects.selectExpr("*", "10L AS size_bytes", "'e' AS etag", "timestamp_ntz'2026-07-02 01:00:00' AS uploaded_at", "CAST(NULL AS timestamp_ntz) AS noticed_at")
+    assert select_batch_objects(objects, "2026-07-01", "2026-07-31").count() == 1

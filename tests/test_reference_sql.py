@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
 
 import duckdb
 import pytest
@@ -13,6 +14,9 @@ from sluice.sources.tables import TABLES
 from tests.helpers import rows_of, tuples
 
 SQL = reference_sql()
+#: What the statements take for granted.
+ARGUMENTS = {"select_batch_objects": {"from_date": date(2026, 1, 1), "to_date": date(2026, 6, 30)},
+             "stamped_lineage_ids": {"run_ts": datetime(2026, 7, 1, 6)}}
 
 
 def duck(root: str, sql: str):
@@ -25,7 +29,7 @@ def duck(root: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, tables_root, name):
-    got = getattr(jobs, name)(spark, tables_root)
+    got = getattr(jobs, name)(spark, tables_root, **ARGUMENTS.get(name, {}))
     want, cols = duck(tables_root, SQL[name])
     assert got.columns == cols
     assert rows_of(got) == tuples(want)
