@@ -1,23 +1,9 @@
-"""Tables of a root folder, and intermediate tables in the cluster's shared folder."""
+"""Tables of a root folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.session import run_folder
-
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write df to a new folder under the shared folder and read it back.
-
-    The plan above starts from files that every executor sees, so a lost
-    executor costs a re-read and not the whole history, and both sides of a
-    later join are plain exchanges, which adaptive execution can split.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
