@@ -36,7 +36,7 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ASCII = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _NEVER = float("inf")
 #: How many words and table states a task keeps before it starts afresh.
-MOST_WORDS, MOST_STATES, LONG_WORD = 300_000, 500_000, 60
+MOST_WORDS, MOST_STATES, LONG_WORD = 150_000, 250_000, 60
 
 
 class MergeAutomaton:
