@@ -19,7 +19,7 @@ from sluice.llm.rolling import pieces
 
 BUCKETS = 1 << 13
 #: Labelled texts of each language that the machines are fitted on, about.
-SAMPLE = 500
+SAMPLE = 400
 #: Families of languages by ISO 639-1 code; a label that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ("en", "de", "nl", "af", "sv", "da", "no", "nb", "nn", "is"),
