@@ -36,7 +36,7 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ASCII = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _NEVER = float("inf")
 #: How many words and table states a task keeps before it starts afresh.
-MOST_WORDS, MOST_STATES, LONG_WORD = 150_000, 250_000, 60
+MOST_WORDS, MOST_STATES, LONG_WORD = 200_000, 300_000, 60
 
 
 class MergeAutomaton:
@@ -233,3 +233,17 @@ def decode(ids: Column | str, tokenizer_file: str | None = None) -> Column:
         return pa.array([tokenizer.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in column], pa.string())
 
     return F.arrow_udf(of_column, "string")(ids)
+
+
+def round_trip(text: Column | str, tokenizer_file: str | None = None) -> Column:
+    """A struct of a text's token ids and what they decode to, as `encode` and `decode` give them, in one pass over the text."""
+    definition = _definition(tokenizer_file)
+
+    def of_column(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(definition)
+        ids = [tokenizer.encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+        return pa.StructArray.from_arrays([lists, pa.array([tokenizer.decode(x.tolist()) for x in ids], pa.string())], ["ids", "decoded"])
+
+    return F.arrow_udf(of_column, "ids array<int>, decoded string")(text)

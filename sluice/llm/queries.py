@@ -62,8 +62,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to token ids and decode them again; returns digests of both."""
-    ids = read(spark, root, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decode("ids").alias("decoded"))
+    both = read(spark, root, "documents").select("doc_id", bpe.round_trip("text").alias("both")).select("doc_id", "both.*")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -57,8 +57,9 @@ def test_ids_and_text_match_the_library(spark):
     library, draw = Tokenizer.from_file(path), random.Random(2)
     parts = ["the", "ing", "Hello", "é", "é", "日本", "👩‍👧", " ", "\n", "'s", "'RE", "12", "½", "!!", "<|endoftext|>", "<|", "Σ", "\x1f", "aaaa", "tion"]
     texts = ODD + ["".join(draw.choices(parts, k=draw.randrange(1, 20))) for _ in range(3000)]
-    got = rows(spark, texts).select("doc_id", bpe.encode("text").alias("ids")).select("doc_id", "ids", bpe.decode("ids").alias("decoded"))
-    for r in got.collect():
+    table = rows(spark, texts)
+    apart = table.select("doc_id", bpe.encode("text").alias("ids")).select("doc_id", "ids", bpe.decode("ids").alias("decoded"))
+    for r in apart.collect() + table.select("doc_id", bpe.round_trip("text").alias("both")).select("doc_id", "both.*").collect():
         want = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert (r.ids, r.decoded) == (want, library.decode(want, skip_special_tokens=False)), texts[r.doc_id]
 
