@@ -25,7 +25,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/sluice/{name}/{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write df to a new folder under the shared folder and read it back.
 
     The plan above starts from files that every executor sees, so a lost
@@ -33,5 +33,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     later join are plain exchanges, which adaptive execution can split.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
