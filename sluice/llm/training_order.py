@@ -83,6 +83,12 @@ def _packed(ranks: bytes, length: int):
     return of_batches
 
 
+def _squeezed(tokens: pa.Array) -> pa.Array:
+    """Each sequence compressed by itself, so that the shuffle writes less than the shards hold."""
+    codec = pa.Codec("zstd", 3)
+    return pa.array([codec.compress(row.as_buffer(), asbytes=True) for row in tokens], pa.binary())
+
+
 def _shard(folder: str, length: int, per_shard: int):
     def of_shard(rows: pa.Table) -> pa.Table:
         slots = rows["slot"].to_numpy()
@@ -90,10 +96,10 @@ def _shard(folder: str, length: int, per_shard: int):
         system, path = pyarrow.fs.FileSystem.from_uri(folder)
         system.create_dir(path)
         name, own = f"{path}/{shard:08d}.bin", f"{path}/_{shard:08d}.{TaskContext.get().taskAttemptId()}"
-        tokens = rows["tokens"].combine_chunks()
+        codec, tokens = pa.Codec("zstd"), rows["tokens"].combine_chunks()
         with system.open_output_stream(own) as file:
             for i in order:
-                file.write(tokens[int(i)].as_buffer())
+                file.write(codec.decompress(tokens[int(i)].as_buffer(), 2 * length))
         system.move(own, name)  # a second attempt writes the same bytes
         return pa.table({"slot": rows["slot"], "shard": pa.array([shard] * len(rows), pa.int64()), "offset": pa.array((slots - shard * per_shard) * 2 * length), "first_id": rows["first_id"]})
     return of_shard
@@ -115,11 +121,11 @@ def write_training_order(documents: DataFrame, ranks_file: str | None = None, fo
     folder = folder or run_folder(spark, "training_order")
     folder = folder if "://" in folder else f"file://{folder}"
     texts = documents.select(F.col(id_column).cast("long"), text_column)
-    packed = saved(texts.mapInArrow(_packed(ranks, length), "block int, place long, first_id long, tokens binary"), "sequences")
+    packed = saved(texts.mapInArrow(_packed(ranks, length), "block int, place long, first_id long, tokens binary"), "sequences", "zstd")
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = saved(packed.groupBy("block").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))), "blocks")
     n = blocks.agg(F.sum("count")).first()[0] or 0
     slot = F.arrow_udf(lambda index: pa.array(permuted(index.to_numpy(), n, key)), "long")
-    placed = packed.join(blocks, "block").select(slot(F.col("place") + F.col("before")).alias("slot"), "first_id", "tokens")
+    placed = packed.join(blocks, "block").select(slot(F.col("place") + F.col("before")).alias("slot"), "first_id", F.arrow_udf(_squeezed, "binary")("tokens").alias("tokens"))
     shards = placed.groupBy(F.floor(F.col("slot") / per_shard).alias("shard")).applyInArrow(_shard(folder, length, per_shard), "slot long, shard long, offset long, first_id long")
     return saved(shards, "training_index")
