@@ -60,7 +60,7 @@ class Pieces:
     end: np.ndarray
 
 
-def pieces(texts: pa.Array, size: int = 1 << 20, overlap: int | None = None) -> Iterator[Pieces]:
+def pieces(texts: pa.Array, size: int = 1 << 18, overlap: int | None = None) -> Iterator[Pieces]:
     """Cut a string column into buffers of about `size` bytes; a null counts as empty.
 
     With an overlap, texts longer than `size` are cut into parts that share
