@@ -106,6 +106,8 @@ def _join(cosine: float):
         links = reach = np.zeros(0, np.int64)
         if len(one) and len(other):
             same = left["block"][0] == right["block"][0]
+            if same:  # Both tables hold the same vectors, but not always in the same order.
+                right, other = left, one
             a = CoverTree(_unit(_matrix(left["vector"])), threshold)
             b = a if same else CoverTree(_unit(_matrix(right["vector"])), threshold)
             i, j = close_pairs(a, b, threshold)

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sluice.llm import mixing, near_vectors, search, training_order
@@ -62,6 +63,14 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert any(n > 5 for n, _ in got.values())
 
 
+def test_a_block_meets_itself_in_any_order():
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(4, 8))[np.arange(40) % 4] + draw.normal(size=(40, 8)) * 0.1
+    left = pa.table({"block": ["0/0"] * 40, "id": np.arange(40), "copies": np.arange(40) % 3 + 1, "vector": vectors.tolist()})
+    join = near_vectors._join(0.98)
+    assert join(left, left.take(draw.permutation(40))) == join(left, left)
+
+
 def test_every_number_gets_one_slot():
     for n in (1, 2, 3, 64, 1000):
         assert sorted(training_order.permuted(np.arange(n), n, 5)) == list(range(n))
