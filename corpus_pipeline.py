@@ -18,9 +18,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    copies = near_copies.near_copies(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    Rows that share an id, or have none, are told apart by their texts; of rows that repeat both, one stays.
+    """
+    shared = saved(docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("of")), "shared_ids")
+    is_shared = docs["doc_id"].eqNullSafe(shared["of"])
+    key = F.xxhash64("doc_id", "text").alias("key")
+    different = docs.join(shared, is_shared, "left_semi").groupBy(key).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*", "key")
+    keyed = docs.join(shared, is_shared, "left_anti").withColumn("key", F.col("doc_id").cast("long")).unionByName(different)
+    copies = near_copies.near_copies(keyed, id_column="key").filter("not kept").select("key")
+    return keyed.join(copies, "key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on tables with unusual rows."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+DOCUMENTS = "doc_id long, text string, source string, lang string, n_chars long"
+
+
+def documents(spark, texts):
+    return spark.createDataFrame([(i, t, "a", None, len(t or "")) for i, t in texts], DOCUMENTS)
+
+
+def test_near_copies_are_dropped_by_row_and_not_by_id(spark):
+    copied, clean, other, nameless = (" ".join(f"{word}{i}" for i in range(60)) for word in ("copied", "clean", "other", "nameless"))
+    texts = [(0, copied), (1, copied + " end"), (1, clean), (2, other), (2, other), (None, nameless), (None, nameless + " end"), (3, None)]
+    left = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, documents(spark, texts), "").collect()]
+    assert sorted(text for _, text in left) == sorted([copied, clean, other, nameless, ""])
+    assert {(1, clean), (2, other), (None, nameless), (3, "")} <= set(left)
