@@ -11,10 +11,12 @@ from sluice.session import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Set each document's language to the predicted one; drop documents without any letter, which have none."""
+    """Set each document's language to the predicted one; drop documents without any letter, which have none.
+
+    Where no document has a language to learn from, all get `und`.
+    """
     model = language.fit(docs)
-    found = docs.withColumn("lang", language.language("text", model)["language"])
-    return found.filter(F.col("lang") != language.UNKNOWN).select(docs.columns)
+    return docs.filter(language.has_letter("text")).withColumn("lang", language.language("text", model)["language"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

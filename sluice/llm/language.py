@@ -103,7 +103,9 @@ class LanguageModel:
         return best, 1 / (1 + np.exp(-4 * np.clip(least[best, np.arange(n)], -50, 50)))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text, and a score between 0 and 1."""
+        """The language of each text, and a score between 0 and 1. A model without languages tells none."""
+        if not self.families:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         languages, scores = [], []
         for piece in pieces(texts):
             three, four = _buckets(piece.data)
@@ -130,12 +132,13 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Fit on about `sample` labelled texts of each language, chosen by a hash of the text.
 
-    Rows with a null text or label are not learned from. Fails if none is left.
+    Rows with a null text or label are not learned from. If none is left, the
+    model has no languages.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).dropna()
     counts = dict(rows.groupBy("language").count().collect())
     if not counts:
-        raise ValueError("there are no labelled texts to learn from")
+        return LanguageModel({}, {})
     share = F.create_map(*(F.lit(x) for code, n in counts.items() for x in (code, sample / n)))
     chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("language")] * (1 << 20))
     got = chosen.select("language", F.arrow_udf(_counts, "array<float>")("text").alias("features")).toArrow()
@@ -143,15 +146,20 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, text_column: str = "text", la
     return LanguageModel.of(np.array(got["language"].to_pylist(), object), features.flatten().to_numpy().reshape(-1, BUCKETS))
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the language and its score (0 to 1) for a text column.
 
-    A text that is null or has no letter gets `und` and score 0. Texts are read
-    whole, whatever their length.
+    A text that is null or has no letter gets `und` and score 0, as do all texts if
+    the model has no languages. Texts are read whole, whatever their length.
     """
     def of_column(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(model.predict(texts), (pa.string(), pa.float64()))], ["language", "score"])
 
     text = F.col(text) if isinstance(text, str) else text
     found = F.arrow_udf(of_column, "language string, score double")(text)
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score")))
+    return F.when(has_letter(text), found).otherwise(F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score")))

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluice.llm import bpe, language, near_copies, personal, repeats, toxicity
+from sluice.llm import bpe, language, near_copies, personal, queries, repeats, toxicity
 from sluice.llm.tables import read
 from tests.llm import brute
 
@@ -104,6 +104,14 @@ def test_languages_of_held_out_texts(spark):
     assert [r.l.language == "und" for r in got] == [True, True, True, False]
 
 
+def test_languages_of_tables_without_labels(spark, scratch):
+    table = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for name, part in (("unlabelled", table), ("empty", table.limit(0))):
+        part.write.parquet(f"{scratch}/{name}/documents.parquet")
+        found = queries.document_languages(spark, f"{scratch}/{name}").collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * part.count()
+
+
 def test_toxicity_of_held_out_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents, labels = read(spark, root, "documents"), read(spark, root, "labels")

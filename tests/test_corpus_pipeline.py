@@ -17,3 +17,10 @@ def test_near_copies_are_dropped_by_row_and_not_by_id(spark):
     left = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, documents(spark, texts), "").collect()]
     assert sorted(text for _, text in left) == sorted([copied, clean, other, nameless, ""])
     assert {(1, clean), (2, other), (None, nameless), (3, "")} <= set(left)
+
+
+def test_languages_without_labels(spark):
+    unlabelled = documents(spark, [(0, "some words"), (1, "12 !"), (2, None), (3, "слово")])
+    found = corpus_pipeline.identify_language(spark, unlabelled, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(0, "und"), (3, "und")]
+    assert corpus_pipeline.identify_language(spark, unlabelled.limit(0), "").count() == 0
