@@ -130,18 +130,21 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Fit on about `sample` labelled texts of each language, chosen by a hash of the text.
+    """Fit on about `sample` different labelled texts of each language, chosen by a hash of the text.
 
-    Rows with a null text or label are not learned from. If none is left, the
-    model has no languages.
+    Copies of a text count once, so no language is left out or has far more texts.
+    Rows with a null text or label are not learned from. If none is left, the model
+    has no languages.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).dropna()
-    counts = dict(rows.groupBy("language").count().collect())
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).dropna().withColumn("key", F.xxhash64("text"))
+    counts = dict(rows.groupBy("language").agg(F.count_distinct("key")).collect())
     if not counts:
         return LanguageModel({}, {})
     share = F.create_map(*(F.lit(x) for code, n in counts.items() for x in (code, sample / n)))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("language")] * (1 << 20))
-    got = chosen.select("language", F.arrow_udf(_counts, "array<float>")("text").alias("features")).toArrow()
+    chosen = rows.filter(F.pmod("key", F.lit(1 << 20)) < share[F.col("language")] * (1 << 20)).dropDuplicates(["language", "key"])
+    # Features are far larger than most texts, so few are made in one task.
+    chosen = chosen.repartition(sum(min(n, sample) for n in counts.values()) // 256 + 1, "key")
+    got = chosen.select("language", "key", F.arrow_udf(_counts, "array<float>")("text").alias("features")).toArrow().sort_by([("key", "ascending"), ("language", "ascending")])
     features = got["features"].combine_chunks()
     return LanguageModel.of(np.array(got["language"].to_pylist(), object), features.flatten().to_numpy().reshape(-1, BUCKETS))
 

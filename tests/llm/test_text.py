@@ -112,6 +112,12 @@ def test_languages_of_tables_without_labels(spark, scratch):
         assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * part.count()
 
 
+def test_copies_count_once_in_the_sample_of_a_language(spark, monkeypatch):
+    monkeypatch.setattr(language.LanguageModel, "of", lambda languages, features: sorted(languages))
+    table = spark.createDataFrame([(f"text {i}", f"l{i}") for i in range(20) for _ in range(50)], "text string, lang string")
+    assert language.fit(table, sample=5) == sorted(f"l{i}" for i in range(20))
+
+
 def test_toxicity_of_held_out_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
