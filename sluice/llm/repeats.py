@@ -179,7 +179,8 @@ def cut_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_i
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
     long_enough = texts.filter(F.octet_length("text") >= length)
-    runs = repeated_windows(long_enough, length).groupBy("doc").agg(F.collect_list(F.struct("at", "size")).alias("runs"))
+    # Rows that repeat an id and a text have the same runs, which are needed once.
+    runs = repeated_windows(long_enough, length).groupBy("doc").agg(F.collect_set(F.struct("at", "size")).alias("runs"))
     cut = F.arrow_udf(_cut(length), "n_bytes long, n_removed long, n_spans long, kept binary")
     result = texts.join(runs.hint("merge"), "doc", "left").select("id", cut("text", "runs").alias("cut"))
     return result.select(F.col("id").alias(id_column), "cut.*")

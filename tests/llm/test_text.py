@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -37,6 +38,14 @@ def test_repeats_match_a_plain_search(spark):
     assert repeats.cut_repeats(rows(spark, ["a"]).limit(0), 60).count() == 0
 
 
+def test_rows_that_repeat_id_and_text_share_their_runs(spark, monkeypatch):
+    count = lambda length: lambda texts, runs: pa.array([{"n_bytes": 0, "n_removed": 0, "n_spans": len(found), "kept": b""} for found in runs.to_pylist()])
+    monkeypatch.setattr(repeats, "_cut", count)
+    text = made_up_texts()[-1] * 3
+    few, many = ({r.n_spans for r in repeats.cut_repeats(spark.createDataFrame([(None, text)] * n, "doc_id long, text string"), 60).collect()} for n in (2, 30))
+    assert few == many and 0 not in few
+
+
 def test_near_copies_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 16)  # so that groups span several blocks
     draw, texts = random.Random(1), list(ODD)
