@@ -96,17 +96,19 @@ def mix(sized: DataFrame, targets: DataFrame, limit: int = 3) -> DataFrame:
     plan = saved(plan.select(F.col("source").alias("of"), F.col("size").alias("length"), "n", total.alias("total"), (F.col("expected") / F.col("n")).alias("rate")), "copies")
     # Of n equal documents, total mod n get one copy more: the first ones by hash. Large groups are ranked in parts.
     part = F.pmod(F.xxhash64("id", F.lit(3)), F.ceil(F.col("n") / GROUP)).cast("int")
-    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")), "left").drop("of", "length").withColumn("part", part)
-    parts = placed.filter("n is not null").groupBy("source", "size", "part").agg(F.count("*").alias("own"))
+    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")), "left").drop("of", "length")
+    # Documents without a place in the plan get no copies, so they need no order.
+    planned, left_out = placed.filter("n is not null").withColumn("part", part), placed.filter("n is null")
+    parts = planned.groupBy("source", "size", "part").agg(F.count("*").alias("own"))
     before = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = saved(parts.withColumn("before", F.coalesce(F.sum("own").over(before), F.lit(0))).filter("before > 0").drop("own"), "parts").toDF("s", "z", "p", "before")
     rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("id"), "id"))
-    ranked = placed.withColumn("rank", rank).join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("part") == F.col("p")), "left")
+    ranked = planned.withColumn("rank", rank).join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("part") == F.col("p")), "left")
     place = F.col("rank") + F.coalesce("before", F.lit(0))
     copies = F.floor(F.col("total") / F.col("n")) + F.when(place <= F.pmod("total", "n"), 1).otherwise(0)
+    counted = ranked.select(*sized.columns, "rate", copies.cast("int").alias("copies")).unionByName(left_out.select(*sized.columns, F.lit(0.0).alias("rate"), F.lit(0).alias("copies")))
     sources = targets.select(F.col("source").alias("of"), F.col("words").alias("source_size"), "target")
-    return ranked.withColumn("copies", F.coalesce(copies, F.lit(0)).cast("int")).join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
-        *sized.columns, "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"), "copies")
+    return counted.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(*sized.columns, "source_size", "target", "rate", "copies")
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

@@ -32,6 +32,13 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(r.taken - r.target) <= r.most and r.copies <= 3 for r in taken)
 
 
+def test_documents_without_words_stay_spread_over_tasks(spark):
+    documents = spark.range(0, 1000, 1, 4).select("id", F.lit("a").alias("source"), F.when(F.col("id") % 2 == 0, 0).otherwise(5).cast("long").alias("size"))
+    targets = spark.range(1).select(F.lit("a").alias("source"), F.lit(2500).cast("long").alias("words"), F.lit(3000.0).cast("double").alias("target"))
+    empty = mixing.mix(documents, targets).filter("size = 0").select("copies", F.spark_partition_id().alias("task")).collect()
+    assert len(empty) == 500 and {r.copies for r in empty} == {0} and len({r.task for r in empty}) > 1
+
+
 def test_search_matches_all_scores(spark, monkeypatch):
     monkeypatch.setattr(search, "QUERIES", 5)
     monkeypatch.setattr(search, "ROWS", 40)
