@@ -48,7 +48,7 @@ def capped_targets(sources: DataFrame, limit: float = 3.0) -> DataFrame:
 
 
 def _tilts(sizes: DataFrame, sources: DataFrame, limit: float) -> DataFrame:
-    """Solve for each source's tilt; returns sources with it.
+    """Solve for each source's tilt; returns sources with it and their target.
 
     Newton steps on the logarithm of the expected words, held inside a bracket
     that shrinks with every step, and halved where a step would leave it.
@@ -61,7 +61,7 @@ def _tilts(sizes: DataFrame, sources: DataFrame, limit: float) -> DataFrame:
     while True:
         state = saved(state, "tilts")
         if state.filter("not done").isEmpty():
-            return state.select("source", "tilt")
+            return state.select("source", "tilt", "target")
         rate = F.exp(F.col("tilt") * F.col("size"))
         taken = F.col("n") * F.col("size") * F.least(rate, F.lit(limit))
         slope = F.when(rate < limit, taken * F.col("size")).otherwise(0.0)
@@ -74,13 +74,42 @@ def _tilts(sizes: DataFrame, sources: DataFrame, limit: float) -> DataFrame:
         state = sums.select("source", "words", "target", F.when(F.col("done") | near, F.col("tilt")).when(inside, step).otherwise((low + high) / 2).alias("tilt"), low.alias("low"), high.alias("high"), (F.col("done") | near).alias("done"))
 
 
+def _made_up(plan: DataFrame, limit: int) -> DataFrame:
+    """Copies to add or take away (more), by source and size, so that the words that rounding left over are made up.
+
+    Sizes take their turn from the largest down, each as much of the rest as fits
+    in whole copies, or one copy more where shorter documents can't make up what is
+    left but can make up for that copy. The rest soon falls below most sizes, so few
+    of them change.
+    """
+    shorter = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    words = lambda copies: F.coalesce(F.sum(copies * F.col("size")).over(shorter), F.lit(0))
+    plan = plan.withColumn("down", words(F.col("total"))).withColumn("up", words(limit * F.col("n") - F.col("total")))
+    sizes = F.reverse(F.array_sort(F.collect_list(F.struct("size", "n", "total", "down", "up"))))
+    plan = plan.groupBy("source").agg(sizes.alias("sizes"), (F.first("target") - F.sum(F.col("total") * F.col("size"))).alias("rest"))
+
+    def step(state: Column, x: Column) -> Column:
+        missed = lambda rest: F.greatest(rest - x["up"], -rest - x["down"], F.lit(0.0))
+        within = lambda copies: F.greatest(-x["total"], F.least(limit * x["n"] - x["total"], copies))
+        left = lambda copies: state["rest"] - copies * x["size"]
+        fits = within((state["rest"] / x["size"]).cast("long"))
+        beyond = within(fits + F.signum(left(fits)).cast("long"))
+        more = F.when(missed(left(beyond)) < missed(left(fits)), beyond).otherwise(fits)
+        changed = F.struct(left(more).alias("rest"), F.concat(state["changes"], F.array(F.struct(x["size"].alias("size"), more.alias("more")))).alias("changes"))
+        return F.when(more == 0, state).otherwise(changed)
+
+    start = F.struct(F.col("rest"), F.array().cast("array<struct<size:bigint,more:bigint>>").alias("changes"))
+    return plan.select("source", F.explode(F.aggregate("sizes", start, step)["changes"]).alias("change")).select("source", "change.*")
+
+
 def mix(sized: DataFrame, targets: DataFrame, limit: int = 3) -> DataFrame:
     """Whole copies of each document, so that every source comes near its target.
 
     Takes documents (id, source, size in words) and targets (source, words,
     target), which may not exceed `limit` times the words. Adds source_size,
-    target, rate and copies (0 to `limit`). A source misses its target by about
-    the size of one document at most. Null is a source of its own. Documents
+    target, rate and copies (0 to `limit`). A source misses its target by less than
+    the size of its shortest documents, unless these are all left out or all taken
+    `limit` times. Null is a source of its own. Documents
     without words get no copies, as do sources with a target of 0. Rows that
     repeat an id count one by one. Reruns on the same rows give the same copies.
     """
@@ -89,11 +118,14 @@ def mix(sized: DataFrame, targets: DataFrame, limit: int = 3) -> DataFrame:
     # Copies of all documents of a size: running sums of their rates, rounded, so rounding never adds up.
     expected = F.col("n") * F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(limit)))
     order = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, 0)
-    plan = sizes.join(tilts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select("source", "size", "n", expected.alias("expected"))
+    plan = sizes.join(tilts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select("source", "size", "n", "target", expected.alias("expected"))
     plan = plan.withColumn("upto", F.sum("expected").over(order))
     total = F.round("upto").cast("long") - F.round(F.col("upto") - F.col("expected")).cast("long")
     total = F.greatest(F.lit(0), F.least(total, limit * F.col("n")))
-    plan = saved(plan.select(F.col("source").alias("of"), F.col("size").alias("length"), "n", total.alias("total"), (F.col("expected") / F.col("n")).alias("rate")), "copies")
+    plan = saved(plan.select("source", "size", "n", "target", total.alias("total"), (F.col("expected") / F.col("n")).alias("rate")), "rounded")
+    changes = _made_up(plan, limit).toDF("of", "length", "more")
+    plan = plan.join(changes, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")), "left")
+    plan = saved(plan.select(F.col("source").alias("of"), F.col("size").alias("length"), "n", (F.col("total") + F.coalesce("more", F.lit(0))).alias("total"), "rate"), "copies")
     # Of n equal documents, total mod n get one copy more: the first ones by hash. Large groups are ranked in parts.
     part = F.pmod(F.xxhash64("id", F.lit(3)), F.ceil(F.col("n") / GROUP)).cast("int")
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")), "left").drop("of", "length")

@@ -32,6 +32,18 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(r.taken - r.target) <= r.most and r.copies <= 3 for r in taken)
 
 
+def test_short_documents_make_up_for_long_ones(spark):
+    sizes = [997, 811, 640, 402] + [7] * 30 + [2] * 20
+    wanted = {"a": 1200.0, "b": 2000.0, "c": 2333.0, "d": 4500.0, None: 4833.0}
+    documents = spark.createDataFrame([(i, source, n) for source in wanted for i, n in enumerate(sizes)], "id long, source string, size long")
+    targets = spark.createDataFrame([(source, sum(sizes), target) for source, target in wanted.items()], "source string, words long, target double")
+    taken = {source: 0 for source in wanted}
+    for r in mixing.mix(documents, targets).collect():
+        assert 0 <= r.copies <= 3
+        taken[r.source] += r.copies * r.size
+    assert all(abs(taken[source] - target) < 2 for source, target in wanted.items())
+
+
 def test_documents_without_words_stay_spread_over_tasks(spark):
     documents = spark.range(0, 1000, 1, 4).select("id", F.lit("a").alias("source"), F.when(F.col("id") % 2 == 0, 0).otherwise(5).cast("long").alias("size"))
     targets = spark.range(1).select(F.lit("a").alias("source"), F.lit(2500).cast("long").alias("words"), F.lit(3000.0).cast("double").alias("target"))
