@@ -73,7 +73,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(rest := part.lstrip("0")) <= 3 and int(rest or 0) <= 255 for part in m[0].split(".")):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         if len(m[0]) >= 16 and 16 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, language, mixing, near_copies, near_vectors, personal, repeats, search, toxicity, training_order
+from sluice.llm import bpe, filter_audit, language, mixing, near_copies, near_vectors, personal, repeats, search, spelling, token_counts, toxicity, training_order
 from sluice.llm.tables import read
 
 
@@ -80,3 +80,20 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token sequences in training order; returns where each sequence lies."""
     return training_order.write_training_order(read(spark, root, "documents"))
+
+
+def token_counts_of_documents(spark: SparkSession, root: str, limit: int = 1024) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is over a context's limit of tokens."""
+    counted = read(spark, root, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_counts.token_count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, at each step of each order in which they could run."""
+    counted = filter_audit.documents_by_failures(read(spark, root, "documents"), read(spark, root, "labels"))
+    return filter_audit.audit_filters(counted, "ABCDE")
+
+
+def spelling_variants_of_words(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents with their near words, likeliest form and root."""
+    return spelling.spelling_variants(spelling.word_counts(read(spark, root, "documents")))

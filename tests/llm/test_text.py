@@ -97,6 +97,12 @@ def test_checksums_and_context_decide():
     assert personal.find(None) == personal.find("") == []
 
 
+def test_addresses_with_very_long_parts():
+    """Made-up addresses for the test."""
+    assert [s[:3] for s in personal.find("0" * 5000 + "7.1.1.1")] == [("ip", 0, 5007)]
+    assert personal.find("9" * 5000 + ".1.1.1") == []
+
+
 def test_redaction_keeps_the_rest(spark):
     """A made-up address for the test."""
     texts = ["write to a.b@c.example now", None, ""]
