@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import approx, classify, gate, linkage, manifest, reports, snapshot, storage, transforms
+from sluice.operators import approx, classify, density, gate, history, linkage, manifest, reports, snapshot, storage, transforms
 from sluice.operators.cleaning import accepted_listings, rejected_listings
 from sluice.operators.rules import tag_reject_reasons
 from sluice.plans import batch, etl, strict
-from sluice.plans.sinks import BATCH_KEYS, read_outputs
+from sluice.plans.sinks import ACCEPTED, BATCH_KEYS, REJECTED, read_outputs
 from sluice.presets import LISTINGS
 from sluice.session import run_folder
 from sluice.sources import lines as line_source
@@ -283,6 +283,24 @@ def listing_type_classifier(spark, root):
     return classify.listing_type_classifier(_t(spark, root).records)
 
 
+# ---- listings reported again and again --------------------------------------
+
+def listing_history(spark, root):
+    return history.listing_history(_t(spark, root).submissions)
+
+
+def lapsed_permits(spark, root):
+    return history.lapsed_permits(_t(spark, root).submissions)
+
+
+def reject_followup(spark, root):
+    return history.reject_followup(_t(spark, root).submissions)
+
+
+def listing_density(spark, root):
+    return density.listing_density(_t(spark, root).submissions)
+
+
 # ---- jobs that write ------------------------------------------------------
 
 def etl_run(spark, root, out_root=None):
@@ -349,7 +367,7 @@ def read_batch_outputs(spark: SparkSession, out_root: str):
     acc_schema = accepted_listings(empty).schema
     rej_schema = rejected_listings(empty).schema
     root = out_root.rstrip("/")
-    return read_outputs(spark, f"{root}/output", acc_schema), read_outputs(spark, f"{root}/reject", rej_schema)
+    return read_outputs(spark, f"{root}/{ACCEPTED}", acc_schema), read_outputs(spark, f"{root}/{REJECTED}", rej_schema)
 
 
 def _records_schema() -> str:

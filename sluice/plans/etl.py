@@ -19,7 +19,7 @@ from sluice.operators.cleaning import accepted_listings, rejected_listings
 from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import count_split, tag_reject_reasons
-from sluice.plans.sinks import BATCH_KEYS, READ_OPTIONS, write_per_file, write_sets
+from sluice.plans.sinks import ACCEPTED, BATCH_KEYS, READ_OPTIONS, REJECTED, write_sets
 from sluice.presets import LISTINGS
 
 
@@ -92,8 +92,8 @@ def write_per_source_outputs(records: DataFrame, out_root: str, contract: Contra
               .withColumn("file_id", F.hex(F.xxhash64("source_file"))))
     root = out_root.rstrip("/")
     counts = count_split(tagged, ["source_file", *PER_SOURCE_KEYS])
-    write_per_file(accepted_listings(tagged, contract, keep=PER_SOURCE_KEYS),
-                   rejected_listings(tagged, contract, keep=PER_SOURCE_KEYS), root, counts, PER_SOURCE_KEYS)
+    write_sets(accepted_listings(tagged, contract, keep=PER_SOURCE_KEYS),
+               rejected_listings(tagged, contract, keep=PER_SOURCE_KEYS), root, counts, PER_SOURCE_KEYS)
     files = (counts
              .select("source_file", "bucket", "batch_folder", F.col("source").alias("stem"),
                      "accepted_rows", "rejected_rows"))
@@ -108,7 +108,7 @@ def register_output_tables(spark: SparkSession, out_root: str, accepted_schema,
     A table of that name is replaced only if this library made it; any other stops the job.
     """
     root = out_root.rstrip("/")
-    for name, schema, folder in ((names[0], accepted_schema, "output"), (names[1], rejected_schema, "reject")):
+    for name, schema, folder in ((names[0], accepted_schema, ACCEPTED), (names[1], rejected_schema, REJECTED)):
         full = StructType([f for f in schema.fields if f.name not in keys]
                           + [StructField(k, StringType()) for k in keys])
         if spark.catalog.tableExists(name):

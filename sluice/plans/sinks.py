@@ -1,7 +1,7 @@
 """Batch outputs: headed CSV, one folder per batch, replaced per run.
 
 Accepted and rejected rows are written as one partitioned dataset each,
-``<root>/output`` and ``<root>/reject``, partitioned by ``bucket`` and
+``<root>/glue-job/output`` and ``<root>/glue-job/reject``, partitioned by ``bucket`` and
 ``batch_folder`` (and ``source`` for per-file outputs). Dynamic partition
 overwrite replaces exactly the batches a run writes and leaves the others.
 A batch the run processed but whose set is empty has its folder replaced by
@@ -14,7 +14,6 @@ an empty field. ``read_outputs`` reads a set back exactly.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -30,6 +29,8 @@ WRITE_OPTIONS = {
 READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
 
 BATCH_KEYS = ("bucket", "batch_folder")
+#: Where both sets lie under an output root.
+ACCEPTED, REJECTED = "glue-job/output", "glue-job/reject"
 
 
 def write_replacing(df: DataFrame, path: str, keys: tuple[str, ...] = BATCH_KEYS) -> None:
@@ -72,41 +73,27 @@ def read_outputs(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(full).options(**READ_OPTIONS).csv(path)
 
 
+def _stale(spark: SparkSession, path: str, schema: StructType, keys: tuple[str, ...], empty: DataFrame) -> list[tuple[str, ...]]:
+    """Of the partitions that have no rows now, those where an earlier run left some; only their folders are read."""
+    earlier = read_outputs(spark, path, schema, keys).select(*keys)
+    return [tuple(r) for r in earlier.join(empty, list(keys), "left_semi").distinct().collect()]
+
+
 def write_sets(accepted: DataFrame, rejected: DataFrame, root: str, batches: DataFrame,
                keys: tuple[str, ...] = BATCH_KEYS, on_empty: str = "replace") -> None:
-    """Write accepted rows under ``<root>/output`` and rejected rows under ``<root>/reject``.
+    """Write accepted rows under ``<root>/glue-job/output`` and rejected rows under ``<root>/glue-job/reject``.
 
-    ``batches`` lists the batch keys this run processed, with ``accepted_rows`` and
-    ``rejected_rows``; only batches whose set is empty are collected to the driver, and
-    only their keys, to replace their folders when ``on_empty='replace'``.
+    ``batches`` lists the partitions this run processed (batches, or files) with ``accepted_rows`` and
+    ``rejected_rows``. Where one has no rows of a set, what an earlier run wrote there is
+    emptied (``on_empty='replace'``) or kept (``'skip'``).
     """
     if on_empty not in ("replace", "skip"):
         raise ValueError("on_empty must be 'replace' or 'skip'")
     spark = accepted.sparkSession
-    for df, name, count in ((accepted, "output", "accepted_rows"), (rejected, "reject", "rejected_rows")):
+    for df, name, count in ((accepted, ACCEPTED, "accepted_rows"), (rejected, REJECTED, "rejected_rows")):
         path = f"{root.rstrip('/')}/{name}"
         write_replacing(df, path, keys)
         if on_empty == "replace":
-            empty = [tuple(r) for r in batches.filter(F.col(count) == 0).select(*keys).collect()]
             schema = StructType([f for f in df.schema.fields if f.name not in keys])
-            clear_batches(spark, schema, path, keys, empty)
-
-
-def write_per_file(accepted: DataFrame, rejected: DataFrame, root: str, files: DataFrame, keys: tuple[str, ...]) -> None:
-    """Write both sets with a folder per file, and empty what an earlier run left of a set that a file no longer has.
-
-    ``files`` lists the keys of this run's files with ``accepted_rows`` and ``rejected_rows``. Only
-    folders that exist, were written by an earlier run and have no rows now are emptied one by one.
-    """
-    spark = accepted.sparkSession
-    for df, name, count in ((accepted, "output", "accepted_rows"), (rejected, "reject", "rejected_rows")):
-        path = f"{root.rstrip('/')}/{name}"
-        none = files.filter(F.col(count) == 0).select(*[F.col(k).cast("string").alias(k) for k in keys])
-        schema = StructType([f for f in df.schema.fields if f.name not in keys])
-        try:
-            earlier = read_outputs(spark, path, schema, keys).select(*keys).distinct()
-            stale = [tuple(r) for r in none.join(earlier, list(keys)).collect()]
-        except AnalysisException:  # nothing was written here yet
-            stale = []
-        write_replacing(df, path, keys)
-        clear_batches(spark, schema, path, keys, stale)
+            empty = batches.filter(F.col(count) == 0).select(*[F.col(k).cast("string").alias(k) for k in keys])
+            clear_batches(spark, schema, path, keys, _stale(spark, path, schema, keys, empty))

@@ -28,7 +28,7 @@ from sluice.operators.headers import position
 from sluice.operators.rules import REASON, first_failure
 from sluice.operators.transforms import cross_fill
 from sluice.plans.etl import register_output_tables, save_summary
-from sluice.plans.sinks import write_per_file
+from sluice.plans.sinks import write_sets
 from sluice.presets import LISTINGS
 from sluice.sources.lines import parsed_lines
 
@@ -145,7 +145,7 @@ def strict_etl_run(objects: DataFrame, lines: DataFrame, out_root: str, run_ts,
         *STRICT_KEYS, *[F.col(c).alias(h) for h, c in zip(contract.headers, contract.record_columns)], REASON)
     ran = tagged.groupBy(*STRICT_KEYS).agg(F.count_if(F.col(REASON).isNull()).alias("accepted_rows"),
                                            F.count_if(F.col(REASON).isNotNull()).alias("rejected_rows"))
-    write_per_file(accepted, rejected, root, ran, STRICT_KEYS)
+    write_sets(accepted, rejected, root, ran, STRICT_KEYS)
 
     r = F.col(REASON)
     counts = tagged.groupBy("object_id").agg(

@@ -1,10 +1,11 @@
 """Loading the intake tables.
 
-The intake is described by five tables: ``landed_objects`` (a listing of
+The intake is described by six tables: ``landed_objects`` (a listing of
 stored object versions), ``landed_lines`` (their content, one row per
 physical line), ``gate_runs`` (gate triggers), ``etl_requests`` (ETL job
-arguments) and ``listing_records`` (records of passed files as a
-header-aware CSV reader returns them). They are read from Parquet under a
+arguments), ``listing_records`` (records of passed files as a
+header-aware CSV reader returns them) and ``listing_submissions`` (records of
+files whose senders report the same listings again and again, with their ids). They are read from Parquet under a
 root folder given by the caller; column pruning and filters reach the scan.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("landed_objects", "landed_lines", "gate_runs", "etl_requests", "listing_records")
+TABLES = ("landed_objects", "landed_lines", "gate_runs", "etl_requests", "listing_records", "listing_submissions")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,3 +49,7 @@ class Intake:
     @property
     def records(self) -> DataFrame:
         return self.table("listing_records")
+
+    @property
+    def submissions(self) -> DataFrame:
+        return self.table("listing_submissions")

@@ -14,7 +14,7 @@ from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import tag_reject_reasons
 from sluice.plans import etl
-from sluice.plans.sinks import BATCH_KEYS, read_outputs
+from sluice.plans.sinks import ACCEPTED, BATCH_KEYS, REJECTED, read_outputs
 from sluice.sources.objects import select_batch_objects
 from sluice.sources.tables import Intake
 from tests.helpers import rows_of
@@ -125,7 +125,7 @@ def per_file(spark, scratch, rows):
     df = records(spark, [(f, "inn", None, None, limit, None, None, None, None, None) for f, limit in rows])
     etl.write_per_source_outputs(df, scratch)
     tagged = with_batch(tag_reject_reasons(df))
-    sets = (("output", accepted_listings(tagged).schema), ("reject", rejected_listings(tagged).schema))
+    sets = ((ACCEPTED, accepted_listings(tagged).schema), (REJECTED, rejected_listings(tagged).schema))
     return {name: sorted((r["source"], r["count"]) for r in
                          read_outputs(spark, f"{scratch}/{name}", schema, etl.PER_SOURCE_KEYS)
                          .groupBy("source", "file_id").count().collect()) for name, schema in sets}
@@ -135,9 +135,9 @@ def test_per_file_outputs_of_a_rerun_replace_both_sets(spark, scratch):
     a = "s3://b/validated-files/pass/01022026/a.csv"
     nested = "s3://b/validated-files/pass/01022026/more/a.csv"
     first = per_file(spark, scratch, [(a, "1"), (a, "x"), (nested, "2")])
-    assert first == {"output": [("a", 1), ("a", 1)], "reject": [("a", 1)]}
+    assert first == {ACCEPTED: [("a", 1), ("a", 1)], REJECTED: [("a", 1)]}
     again = per_file(spark, scratch, [(a, "1"), (a, "2")])
-    assert again == {"output": [("a", 1), ("a", 2)], "reject": []}
+    assert again == {ACCEPTED: [("a", 1), ("a", 2)], REJECTED: []}
 
 
 def test_a_foreign_table_is_never_replaced(spark, scratch):
