@@ -22,9 +22,9 @@ from sluice.operators.history import KEYS, dated_rows, known_listings
 from sluice.presets import LISTINGS
 from sluice.session import saved
 
-TILE = 1000
+TILE = 2000
 #: Positions whose neighbours a task looks up at once.
-_AT_ONCE = 100_000
+_AT_ONCE = 2000
 
 
 def current_positions(submissions: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
@@ -38,22 +38,22 @@ def current_positions(submissions: DataFrame, contract: Contract = LISTINGS) ->
 
 def _near_totals(distance: int, side: int):
     """Sum listings and guests within a distance of each position of a tile."""
-    reach = [(dx, math.isqrt(distance * distance - dx * dx)) for dx in range(-distance, distance + 1)]
     height = side + 4 * distance  # so that a run never leaves its column
+    columns = np.arange(-distance, distance + 1)
+    reach = np.array([math.isqrt(distance * distance - dx * dx) for dx in columns.tolist()])
 
     def totals(tile: pd.DataFrame) -> pd.DataFrame:
-        place = (tile["x"] - tile["tile_x"] * side + distance).to_numpy(np.int64) * height + (tile["y"] - tile["tile_y"] * side + 2 * distance).to_numpy(np.int64)
+        across, along = (tile[c].to_numpy(np.int64) - tile[f"tile_{c}"].to_numpy(np.int64) * side for c in ("x", "y"))
+        place, is_own = (across + distance) * height + along + 2 * distance, tile["own"].to_numpy()
         order = np.argsort(place)
         sums = [np.concatenate([[0], np.cumsum(tile[c].to_numpy(np.int64)[order])]) for c in ("listings", "guests")]
-        own, place = tile[tile["own"]].copy(), place[order]
-        middle = (own["x"] - own["tile_x"] * side + distance).to_numpy(np.int64) * height + (own["y"] - own["tile_y"] * side + 2 * distance).to_numpy(np.int64)
-        near = np.zeros((2, len(own)), np.int64)
-        for start in range(0, len(own), _AT_ONCE):
-            part = slice(start, start + _AT_ONCE)
-            for dx, dy in reach:
-                column = middle[part] + dx * height
-                low, high = np.searchsorted(place, column - dy), np.searchsorted(place, column + dy, "right")
-                near[:, part] += [s[high] - s[low] for s in sums]
+        middle, place = place[is_own], place[order]
+        near = np.zeros((2, len(middle)), np.int64)
+        for start in range(0, len(middle), _AT_ONCE):
+            column = middle[start:start + _AT_ONCE, None] + columns * height
+            low, high = np.searchsorted(place, column - reach), np.searchsorted(place, column + reach, "right")
+            near[:, start:start + _AT_ONCE] = [(s[high] - s[low]).sum(axis=1) for s in sums]
+        own = tile[is_own]
         return pd.DataFrame({"x": own["x"], "y": own["y"], "near_listings": near[0], "near_guests": near[1]})
 
     return totals

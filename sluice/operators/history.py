@@ -25,10 +25,12 @@ KEYS = ("name_key", "address_key")
 
 def dated_rows(submissions: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
     """Submitted rows with their batch date, reject reason and listing keys ('' where there is none); undated rows are left out."""
-    rows = with_batch(tag_reject_reasons(submissions, contract)).withColumn("batch_date", folder_date(F.col("batch_folder")))
+    # Exploding drops undated rows without a filter, which would read the folder's name anew for each part of the date.
+    dated = F.explode(F.array_compact(F.array(folder_date(F.col("batch_folder")))))
+    rows = with_batch(tag_reject_reasons(submissions, contract)).withColumn("batch_date", dated)
     keys = [F.coalesce(key(F.col(contract.column(h))), F.lit("")).alias(c) for c, key, h in
             zip(KEYS, (name_key, address_key), (contract.name_header, contract.address_header))]
-    return rows.select("*", *keys).filter("batch_date is not null")
+    return rows.select("*", *keys)
 
 
 def known_listings(rows: DataFrame) -> DataFrame:
