@@ -19,8 +19,9 @@ from sluice.operators.gate import (PASS, audit_objects, bind_columns_by_name, ga
                                    object_summary)
 from sluice.operators.rules import count_split, tag_reject_reasons
 from sluice.plans.etl import save_summary
-from sluice.plans.sinks import BATCH_KEYS, write_sets
+from sluice.plans.sinks import BATCH_KEYS, clustered, write_sets
 from sluice.presets import LISTINGS
+from sluice.session import saved
 from sluice.sources.objects import latest_versions, select_batch_objects
 
 
@@ -50,15 +51,15 @@ def scheduled_batch_run(runs: DataFrame, objects: DataFrame, lines: DataFrame, o
     """Gate every trigger; for Pass runs count the accepted and rejected records of the files the
     run saw. Each day's outputs hold the rows of that day's latest Pass run."""
     root = out_root.rstrip("/")
-    audit = gate(objects, lines, contract).persist()
+    audit = saved(gate(objects, lines, contract), "file_audit")
     seen = gate_runs_seen(runs, audit)
     seen.select("run_id", "bucket", "batch_folder", "object_id", "object_key", "file_name", "status", "reason",
                 "destination").write.mode("overwrite").parquet(f"{root}/gate-audit")
     seen = seen.sparkSession.read.parquet(f"{root}/gate-audit")
     verdicts = gate_run(runs, seen, contract)
 
-    tagged = tagged_records(lines, audit, contract).persist()
-    per_object = count_split(tagged, ["object_id"])
+    tagged = saved(tagged_records(lines, audit, contract), "tagged_records")
+    per_object = saved(count_split(tagged, ["object_id"]), "file_counts")
     passed_seen = seen.filter(F.col("status") == PASS).select("run_id", "object_id")
     per_run = (passed_seen.join(per_object, "object_id", "left")
                .groupBy("run_id")
@@ -75,14 +76,13 @@ def scheduled_batch_run(runs: DataFrame, objects: DataFrame, lines: DataFrame, o
     latest_pass = (verdicts.filter(ok).join(runs.select("run_id", "triggered_at"), "run_id")
                    .groupBy("bucket", "batch_folder").agg(F.max_by("run_id", order).alias("run_id")))
     files = passed_seen.join(latest_pass.select("run_id"), "run_id", "left_semi").select("object_id").distinct()
-    rows = tagged.join(files, "object_id", "left_semi")
-    batches = (latest_pass.select(*BATCH_KEYS)
-               .join(count_split(rows, list(BATCH_KEYS)), list(BATCH_KEYS), "left")
-               .fillna(0, ["accepted_rows", "rejected_rows"]))
+    files = saved(files, "written_files")
+    rows = clustered(tagged.join(files, "object_id", "left_semi"))
+    per_batch = (files.join(audit.select("object_id", *BATCH_KEYS), "object_id").join(per_object, "object_id").groupBy(*BATCH_KEYS)
+                 .agg(F.sum("accepted_rows").alias("accepted_rows"), F.sum("rejected_rows").alias("rejected_rows")))
+    batches = latest_pass.select(*BATCH_KEYS).join(per_batch, list(BATCH_KEYS), "left").fillna(0, ["accepted_rows", "rejected_rows"])
     write_sets(accepted_listings(rows, contract, keep=BATCH_KEYS), rejected_listings(rows, contract, keep=BATCH_KEYS),
                f"{root}/etl", batches, on_empty=on_empty)
-    tagged.unpersist()
-    audit.unpersist()
     return summary
 
 
@@ -95,8 +95,8 @@ def backfill_batches(objects: DataFrame, lines: DataFrame, from_date: date | str
     in_range = select_batch_objects(objects, from_date, to_date).select("object_id")
     versions = latest_versions(objects.join(in_range, "object_id", "left_semi"), ["bucket", "object_key"])
     range_lines = lines.join(versions.select("object_id"), "object_id", "left_semi")
-    audit = gate(versions, range_lines, contract).persist()
-    tagged = tagged_records(range_lines, audit, contract).persist()
+    audit = saved(gate(versions, range_lines, contract), "file_audit")
+    tagged = saved(tagged_records(range_lines, audit, contract), "tagged_records")
 
     files = audit.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("n_files"),
                                             F.count_if(F.col("status") == PASS).alias("n_passed"))
@@ -112,17 +112,16 @@ def backfill_batches(objects: DataFrame, lines: DataFrame, from_date: date | str
     summary = save_summary(summary, f"{root}/backfill")
     batches = summary.select(*BATCH_KEYS, F.coalesce("accepted_rows", F.lit(0)).alias("accepted_rows"),
                              F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
-    write_sets(accepted_listings(tagged, contract, keep=BATCH_KEYS),
-               rejected_listings(tagged, contract, keep=BATCH_KEYS),
+    written = clustered(tagged)
+    write_sets(accepted_listings(written, contract, keep=BATCH_KEYS),
+               rejected_listings(written, contract, keep=BATCH_KEYS),
                f"{root}/etl", batches, on_empty="replace")
-    tagged.unpersist()
-    audit.unpersist()
     return summary
 
 
 def gate_etl_consistency(objects: DataFrame, lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
     """Files the gate passes but whose every bound record the standard rules reject (or that have none)."""
-    audit = gate(objects, lines, contract)
+    audit = saved(gate(objects, lines, contract), "file_audit")
     per_object = count_split(tagged_records(lines, audit, contract), ["object_id"])
     return (audit.filter(F.col("status") == PASS).select("object_id")
             .join(per_object, "object_id", "left")

@@ -19,8 +19,9 @@ from sluice.operators.cleaning import accepted_listings, rejected_listings
 from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import count_split, tag_reject_reasons
-from sluice.plans.sinks import ACCEPTED, BATCH_KEYS, READ_OPTIONS, REJECTED, write_sets
+from sluice.plans.sinks import ACCEPTED, BATCH_KEYS, READ_OPTIONS, REJECTED, clustered, write_sets
 from sluice.presets import LISTINGS
+from sluice.session import saved
 
 
 def _counts_or_zero(df: DataFrame, cols=("accepted_rows", "rejected_rows")) -> DataFrame:
@@ -43,7 +44,8 @@ def etl_run(requests: DataFrame, objects: DataFrame, records: DataFrame, out_roo
     present_urls = present.select("request_id", storage_url(F.col("bucket"), F.col("object_key")).alias("source_file"))
 
     tagged = tag_reject_reasons(records, contract)
-    per_file = count_split(tagged, ["source_file"])
+    # Counted once for each file; requests and batches add up those counts.
+    per_file = saved(count_split(tagged, ["source_file"]), "file_counts")
     per_request = (present_urls.join(per_file, "source_file", "left")
                    .groupBy("request_id")
                    .agg(F.sum("accepted_rows").alias("accepted_rows"), F.sum("rejected_rows").alias("rejected_rows")))
@@ -59,9 +61,10 @@ def etl_run(requests: DataFrame, objects: DataFrame, records: DataFrame, out_roo
     batch_files = (present_urls.join(requests.select("request_id", "bucket", F.col("date_folder").alias("batch_folder")),
                                      "request_id")
                    .select("source_file", "bucket", "batch_folder").distinct())
-    batch_rows = tagged.join(batch_files, "source_file")
-    batches = _counts_or_zero(batch_files.select(*BATCH_KEYS).distinct()
-                              .join(count_split(batch_rows, list(BATCH_KEYS)), list(BATCH_KEYS), "left"))
+    batch_files = saved(batch_files, "batch_files")
+    batch_rows = clustered(tagged.join(batch_files, "source_file"))
+    batches = _counts_or_zero(batch_files.join(per_file, "source_file", "left").groupBy(*BATCH_KEYS)
+                              .agg(F.sum("accepted_rows").alias("accepted_rows"), F.sum("rejected_rows").alias("rejected_rows")))
     write_sets(accepted_listings(batch_rows, contract, keep=BATCH_KEYS),
                rejected_listings(batch_rows, contract, keep=BATCH_KEYS),
                out_root, batches, on_empty=on_empty)
@@ -72,11 +75,12 @@ def write_batch_outputs(records: DataFrame, out_root: str, contract: Contract =
                         on_empty: str = "replace") -> DataFrame:
     """Write each batch's accepted and rejected rows to its own folders; returns counts per batch."""
     tagged = with_batch(tag_reject_reasons(records, contract))
-    batches = count_split(tagged, list(BATCH_KEYS))
-    write_sets(accepted_listings(tagged, contract, keep=BATCH_KEYS),
-               rejected_listings(tagged, contract, keep=BATCH_KEYS),
+    batches = save_summary(count_split(tagged, list(BATCH_KEYS)), f"{out_root.rstrip('/')}/batches")
+    rows = clustered(tagged)
+    write_sets(accepted_listings(rows, contract, keep=BATCH_KEYS),
+               rejected_listings(rows, contract, keep=BATCH_KEYS),
                out_root, batches, on_empty=on_empty)
-    return save_summary(batches, f"{out_root.rstrip('/')}/batches")
+    return batches
 
 
 #: Files of one name in nested folders are told apart by a hash of their whole path.
@@ -91,9 +95,10 @@ def write_per_source_outputs(records: DataFrame, out_root: str, contract: Contra
               .withColumn("source", file_stem(F.col("source_file"), contract.suffix))
               .withColumn("file_id", F.hex(F.xxhash64("source_file"))))
     root = out_root.rstrip("/")
-    counts = count_split(tagged, ["source_file", *PER_SOURCE_KEYS])
-    write_sets(accepted_listings(tagged, contract, keep=PER_SOURCE_KEYS),
-               rejected_listings(tagged, contract, keep=PER_SOURCE_KEYS), root, counts, PER_SOURCE_KEYS)
+    counts = saved(count_split(tagged, ["source_file", *PER_SOURCE_KEYS]), "file_counts")
+    rows = clustered(tagged, PER_SOURCE_KEYS)
+    write_sets(accepted_listings(rows, contract, keep=PER_SOURCE_KEYS),
+               rejected_listings(rows, contract, keep=PER_SOURCE_KEYS), root, counts, PER_SOURCE_KEYS)
     files = (counts
              .select("source_file", "bucket", "batch_folder", F.col("source").alias("stem"),
                      "accepted_rows", "rejected_rows"))

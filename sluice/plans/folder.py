@@ -13,7 +13,7 @@ from sluice.operators.gate import PASS
 from sluice.operators.rules import count_split
 from sluice.plans.batch import gate, tagged_records
 from sluice.plans.etl import save_summary
-from sluice.plans.sinks import BATCH_KEYS, write_sets
+from sluice.plans.sinks import BATCH_KEYS, clustered, write_sets
 from sluice.presets import LISTINGS
 from sluice.session import saved
 from sluice.sources.records import scan_records
@@ -43,6 +43,7 @@ def run_folder(spark: SparkSession, root: str, first: date, out_root: str, last:
     counts = [F.when(passed, F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("accepted_rows", "rejected_rows")]
     summary = save_summary(per_batch.join(count_split(tagged, list(BATCH_KEYS)), list(BATCH_KEYS), "left").select(
         *BATCH_KEYS, "n_files", "n_passed", F.when(passed, "Pass").otherwise("Fail").alias("status"), *counts), f"{root_out}/folder-runs")
-    write_sets(accepted_listings(tagged, contract, keep=BATCH_KEYS), rejected_listings(tagged, contract, keep=BATCH_KEYS),
+    rows = clustered(tagged)
+    write_sets(accepted_listings(rows, contract, keep=BATCH_KEYS), rejected_listings(rows, contract, keep=BATCH_KEYS),
                root_out, summary.fillna(0, ["accepted_rows", "rejected_rows"]), on_empty=on_empty)
     return summary

@@ -33,14 +33,19 @@ BATCH_KEYS = ("bucket", "batch_folder")
 ACCEPTED, REJECTED = "glue-job/output", "glue-job/reject"
 
 
-def write_replacing(df: DataFrame, path: str, keys: tuple[str, ...] = BATCH_KEYS) -> None:
-    """Write ``df`` partitioned by ``keys``, replacing only the partitions it holds rows for.
+def clustered(records: DataFrame, keys: tuple[str, ...] = BATCH_KEYS) -> DataFrame:
+    """Records brought together by their output folder, before they are cleaned and written.
 
-    Rows are clustered by ``keys`` with a rebalance hint, so each output folder is written by
-    few tasks (few files), while adaptive execution still splits a folder that holds a large
-    share of the rows across several tasks instead of one.
+    So few tasks write each folder (few files), while adaptive execution still splits a folder
+    that holds a large share of the rows. Cleaning comes after the exchange, where all
+    tasks share it, however few splits the input has.
     """
-    (df.hint("rebalance", *keys).write.mode("overwrite")
+    return records.hint("rebalance", *keys)
+
+
+def write_replacing(df: DataFrame, path: str, keys: tuple[str, ...] = BATCH_KEYS) -> None:
+    """Write ``df`` (from ``clustered`` records) partitioned by ``keys``, replacing only the partitions it holds rows for."""
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys)
      .options(**WRITE_OPTIONS)

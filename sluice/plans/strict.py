@@ -8,9 +8,9 @@ expiry date. Accepted rows are cleaned with title-cased address and type,
 cross-filled name and address, and lineage stamped with the run timestamp;
 outputs are written per input file.
 
-Duplicate detection groups by ``(object_id, cells)`` and joins the first
-line number back, instead of a window over the group, so a record repeated
-a huge number of times is spread by the join rather than sorted in one task.
+Duplicate detection groups by ``(object_id, cells)`` to find each record's first
+line, and then looks lines up by their own number. So a record repeated a huge
+number of times is counted down by every task first, and is no hot key of a join.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from sluice.operators.headers import position
 from sluice.operators.rules import REASON, first_failure
 from sluice.operators.transforms import cross_fill
 from sluice.plans.etl import register_output_tables, save_summary
-from sluice.plans.sinks import write_sets
+from sluice.plans.sinks import clustered, write_sets
 from sluice.presets import LISTINGS
+from sluice.session import saved
 from sluice.sources.lines import parsed_lines
 
 EXPIRY = "_expiry"
@@ -44,20 +45,25 @@ def strict_files(objects: DataFrame, lines: DataFrame, contract: Contract = LIST
                         & F.col("first_bad_line").isNull())
 
 
-def strict_records(objects: DataFrame, lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
-    """Non-blank data lines of strict-profile files, bound by header name, with duplicate marks."""
+def data_lines(objects: DataFrame, lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
+    """Non-blank data lines of strict-profile files, split into cells, with what is known of their file's header."""
     files = strict_files(objects, lines, contract)
     positions = [position(F.col("names"), h).alias(f"_p{i}") for i, h in enumerate(contract.headers)]
     files = files.select("object_id", "bucket", "object_key", "batch_folder", "header_line", "header_ok",
                          "missing", "extra", *positions)
-    recs = (parsed_lines(lines).join(files, "object_id")
+    return (parsed_lines(lines).join(saved(files, "strict_files"), "object_id")
             .filter((F.col("line_no") != F.col("header_line")) & ~F.col("is_blank")))
-    first_copy = recs.groupBy("object_id", "cells").agg(F.min("line_no").alias("first_line"))
-    recs = recs.join(first_copy, ["object_id", "cells"])
+
+
+def strict_records(objects: DataFrame, lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
+    """The data lines of strict-profile files, bound by header name, with duplicate marks."""
+    recs = saved(data_lines(objects, lines, contract), "data_lines")
+    first = recs.groupBy("object_id", "cells").agg(F.min("line_no").alias("line_no")).select("object_id", "line_no", F.lit(True).alias("is_first"))
+    recs = recs.join(first, ["object_id", "line_no"], "left")
     bound = [F.when(F.col(f"_p{i}") >= 0, empty_to_null(F.get(F.col("cells"), F.col(f"_p{i}")))).alias(c)
              for i, c in enumerate(contract.record_columns)]
     recs = recs.select("object_id", "line_no", "bucket", "batch_folder", "object_key", "cells", "n_fields",
-                       "header_ok", (F.col("line_no") > F.col("first_line")).alias("is_duplicate"), *bound)
+                       "header_ok", F.col("is_first").isNull().alias("is_duplicate"), *bound)
     return parse_dates(recs, contract.column(contract.date_header), EXPIRY, contract.date_formats)
 
 
@@ -91,7 +97,7 @@ def strict_reject_reasons(objects: DataFrame, lines: DataFrame, contract: Contra
 
 
 def field_count_rejects(objects: DataFrame, lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
-    recs = strict_records(objects, lines, contract).filter(F.col("header_ok"))
+    recs = data_lines(objects, lines, contract).filter(F.col("header_ok"))
     return (recs.filter(F.col("n_fields") != contract.width)
             .select("object_id", "line_no", F.col("n_fields").cast("int").alias("n_fields"),
                     F.lit(contract.reason("incomplete")).alias(REASON)))
@@ -137,11 +143,11 @@ def strict_etl_run(objects: DataFrame, lines: DataFrame, out_root: str, run_ts,
     """
     root = out_root.rstrip("/")
     recs = strict_records(objects, lines, contract)
-    tagged = (recs.withColumn(REASON, first_failure(strict_rules(contract)))
-              .withColumn("source", file_stem(F.col("object_key"), contract.suffix))
-              .persist())
-    accepted = tagged.filter(F.col(REASON).isNull()).select(*STRICT_KEYS, *strict_cleaned_columns(contract, run_ts))
-    rejected = tagged.filter(F.col(REASON).isNotNull()).select(
+    tagged = saved(recs.withColumn(REASON, first_failure(strict_rules(contract)))
+                   .withColumn("source", file_stem(F.col("object_key"), contract.suffix)), "strict_records")
+    rows = clustered(tagged, STRICT_KEYS)
+    accepted = rows.filter(F.col(REASON).isNull()).select(*STRICT_KEYS, *strict_cleaned_columns(contract, run_ts))
+    rejected = rows.filter(F.col(REASON).isNotNull()).select(
         *STRICT_KEYS, *[F.col(c).alias(h) for h, c in zip(contract.headers, contract.record_columns)], REASON)
     ran = tagged.groupBy(*STRICT_KEYS).agg(F.count_if(F.col(REASON).isNull()).alias("accepted_rows"),
                                            F.count_if(F.col(REASON).isNotNull()).alias("rejected_rows"))
@@ -165,5 +171,4 @@ def strict_etl_run(objects: DataFrame, lines: DataFrame, out_root: str, run_ts,
     status.write.mode("overwrite").parquet(f"{root}/run-status")
     if table_names:
         register_output_tables(tagged.sparkSession, root, accepted.schema, rejected.schema, table_names, STRICT_KEYS)
-    tagged.unpersist()
     return summary

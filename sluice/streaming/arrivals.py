@@ -1,30 +1,30 @@
 """Incremental intake driven by arrival notices, exactly once across restarts.
 
 Arrival notices (rows shaped like ``landed_objects``) stream in from a file
-source. Each micro-batch is handled by ``foreachBatch``:
-
-1. keep input files only, and per key the version noticed first within the
-   micro-batch (earliest ``noticed_at``, then smallest ``object_id``);
-2. drop keys already gated by earlier micro-batches (an anti-join with the
-   audit table this job writes, restricted to lower batch ids);
-3. gate the new versions against the content table (only their lines are
-   read, through a semi-join on ``object_id``);
-4. bind, tag and count the records of passing files and write their
+source. A keyed state remembers which files were gated, so of each key only the
+version noticed first goes on. Each micro-batch is then handled by ``foreachBatch``:
+
+1. gate the new versions against the content table, of which only their lines are kept;
+2. bind, tag and count the records of passing files and write their
    accepted and rejected rows under the file's own batch folder;
-5. recompute the status of every batch folder the micro-batch touched.
+3. write what the micro-batch adds to the status of every batch folder it touched.
 
-Every output of micro-batch ``n`` goes to a ``batch_id=n`` folder that is
-overwritten, never appended, so a micro-batch replayed after a failure
-rewrites the same rows. Progress lives in the stream checkpoint; a restart
-resumes after the last committed micro-batch. Late notices simply join the
+No micro-batch reads what earlier ones wrote. Every output of micro-batch ``n`` goes to a
+``batch_id=n`` folder that is overwritten, never appended, so a micro-batch replayed after
+a failure rewrites the same rows. Progress and state live in the stream checkpoint; a
+restart resumes after the last committed micro-batch. Late notices simply join the
 folder named in their key, so no arrival is dropped for lateness.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from sluice.contract import Contract
@@ -32,8 +32,8 @@ from sluice.operators.cleaning import accepted_listings, rejected_listings
 from sluice.operators.gate import PASS, audit_objects, bind_columns_by_name, object_summary
 from sluice.operators.rules import count_split, tag_reject_reasons
 from sluice.plans.sinks import WRITE_OPTIONS
-from sluice.presets import LISTINGS
-from sluice.sources.objects import input_objects
+from sluice.presets import INPUT_PREFIX, LISTINGS
+from sluice.session import saved
 
 AUDIT = "arrivals"
 COUNTS = "object_counts"
@@ -48,6 +48,22 @@ def notice_stream(spark: SparkSession, notices_path: str, schema: StructType,
             .parquet(notices_path))
 
 
+def first_noticed(notices: DataFrame) -> DataFrame:
+    """Of each input file's key, the version noticed first (ties: smaller id), once and for all.
+
+    The stream's state has one flag for each key. Notices have to arrive in order, at
+    least from one micro-batch to the next.
+    """
+    arrived = notices.filter(F.col("noticed_at").isNotNull() & F.col("object_key").startswith(INPUT_PREFIX) & ~F.col("object_key").endswith("/"))
+
+    def first(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            state.update((True,))
+            yield min((part.sort_values(["noticed_at", "object_id"]).head(1) for part in parts), key=lambda row: (row["noticed_at"].iloc[0], row["object_id"].iloc[0]))
+
+    return arrived.groupBy("bucket", "object_key").applyInPandasWithState(first, arrived.schema, "gated boolean", "append", GroupStateTimeout.NoTimeout)
+
+
 def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
@@ -61,32 +77,15 @@ class ArrivalIntake:
         self.contract = contract
         self.process_rows = process_rows
 
-    def earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-        """Rows written by earlier micro-batches; every micro-batch writes its folder, so there
-        are some exactly when this is not the first one."""
-        if batch_id == 0:
-            return None
-        return spark.read.parquet(f"{self.root}/{table}").filter(F.col("batch_id") < batch_id)
-
-    def __call__(self, notices: DataFrame, batch_id: int) -> None:
-        spark = notices.sparkSession
-        arrived = input_objects(notices.filter(F.col("noticed_at").isNotNull()))
-        values = F.struct(*[c for c in arrived.columns if c not in ("bucket", "object_key")])
-        first = (arrived.groupBy("bucket", "object_key")
-                 .agg(F.min_by(values, F.struct("noticed_at", "object_id")).alias("v"))
-                 .select("bucket", "object_key", "v.*"))
-        seen = self.earlier(spark, AUDIT, batch_id)
-        if seen is not None:
-            first = first.join(seen.select("bucket", "object_key"), ["bucket", "object_key"], "left_anti")
-        first = first.persist()
-        content = self.lines.join(first.select("object_id"), "object_id", "left_semi")
-        audit = audit_objects(first.drop("batch_folder", "file_name"), object_summary(content, self.contract),
-                              self.contract).persist()
+    def __call__(self, first: DataFrame, batch_id: int) -> None:
+        first = saved(first, "noticed_files")
+        content = saved(self.lines.join(first.select("object_id"), "object_id", "left_semi"), "noticed_lines")
+        audit = saved(audit_objects(first, object_summary(content, self.contract), self.contract), "file_audit")
         (audit.select("bucket", "object_key", "object_id", "batch_folder", "status", "reason", "noticed_at")
          .write.mode("overwrite").parquet(_batch_path(self.root, AUDIT, batch_id)))
 
         if self.process_rows:
-            tagged = tag_reject_reasons(bind_columns_by_name(content, audit, self.contract), self.contract).persist()
+            tagged = saved(tag_reject_reasons(bind_columns_by_name(content, audit, self.contract), self.contract), "tagged_records")
             keys = ("batch_folder", "object_id")
             for name, df in (("output", accepted_listings(tagged, self.contract, keep=keys)),
                              ("reject", rejected_listings(tagged, self.contract, keep=keys))):
@@ -97,15 +96,8 @@ class ArrivalIntake:
                       .join(count_split(tagged, ["object_id"]), "object_id", "left")
                       .fillna(0, ["accepted_rows", "rejected_rows"]))
             counts.write.mode("overwrite").parquet(_batch_path(self.root, COUNTS, batch_id))
-            tagged.unpersist()
 
-        # Updated status of every batch folder this micro-batch touched.
-        touched = audit.select("bucket", "batch_folder").distinct()
-        history = spark.read.parquet(f"{self.root}/{AUDIT}").filter(F.col("batch_id") <= batch_id)
-        status = batch_status(history.join(touched, ["bucket", "batch_folder"], "left_semi"))
-        status.write.mode("overwrite").parquet(_batch_path(self.root, STATUS, batch_id))
-        audit.unpersist()
-        first.unpersist()
+        batch_status(audit).write.mode("overwrite").parquet(_batch_path(self.root, STATUS, batch_id))
 
 
 def batch_status(audit: DataFrame) -> DataFrame:
@@ -120,7 +112,7 @@ def batch_status(audit: DataFrame) -> DataFrame:
 def run_intake(notices: DataFrame, lines: DataFrame, out_root: str, checkpoint: str,
                contract: Contract = LISTINGS, process_rows: bool = True) -> StreamingQuery:
     """Start the intake on a notice stream; ``availableNow`` processes what has arrived and stops."""
-    return (notices.writeStream
+    return (first_noticed(notices).writeStream
             .foreachBatch(ArrivalIntake(lines, out_root, contract, process_rows))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
@@ -140,8 +132,7 @@ def file_row_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def current_batch_status(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest emitted status row of each batch folder."""
-    snapshots = spark.read.parquet(f"{out_root.rstrip('/')}/{STATUS}")
-    latest = snapshots.groupBy("bucket", "batch_folder").agg(
-        F.max_by(F.struct("n_files", "n_passed", "n_failed", "last_noticed_at"), F.col("batch_id")).alias("v"))
-    return latest.select("bucket", "batch_folder", "v.*")
+    """The status of each batch folder after all micro-batches so far."""
+    added = spark.read.parquet(f"{out_root.rstrip('/')}/{STATUS}")
+    return added.groupBy("bucket", "batch_folder").agg(
+        *[F.sum(c).alias(c) for c in ("n_files", "n_passed", "n_failed")], F.max("last_noticed_at").alias("last_noticed_at"))
