@@ -18,7 +18,7 @@ from sluice.operators.rules import tag_reject_reasons
 from sluice.plans import batch, etl, strict
 from sluice.plans.sinks import ACCEPTED, BATCH_KEYS, REJECTED, read_outputs
 from sluice.presets import LISTINGS
-from sluice.session import run_folder
+from sluice.session import run_folder, saved
 from sluice.sources import lines as line_source
 from sluice.sources import objects as object_source
 from sluice.sources.tables import Intake
@@ -95,7 +95,7 @@ def normalize_file_headers(spark, root):
 
 
 def header_variants(spark, root):
-    return gate.header_variants(_summary(spark, root))
+    return gate.header_variants(_t(spark, root).lines)
 
 
 def file_audit(spark, root):
@@ -116,12 +116,12 @@ def batch_verdict(spark, root):
 
 
 def admit_passed_rows(spark, root):
-    return gate.admit_passed_rows(_t(spark, root).lines, _audit(spark, root))
+    return gate.admit_passed_rows(_t(spark, root).lines, saved(_audit(spark, root), "file_audit"))
 
 
 def bind_columns_by_name(spark, root):
     t = _t(spark, root)
-    return gate.bind_columns_by_name(t.lines, batch.gate(t.objects, t.lines))
+    return gate.bind_columns_by_name(t.lines, saved(batch.gate(t.objects, t.lines), "file_audit"))
 
 
 def gate_run(spark, root, out_root=None):

@@ -165,13 +165,16 @@ def normalize_file_headers(summary: DataFrame) -> DataFrame:
             .select("object_id", F.col("names").alias("headers"), F.col("header_ok").alias("matches")))
 
 
-def header_variants(summary: DataFrame) -> DataFrame:
-    """Distinct header lines with how many files use them and how they normalise."""
-    return (summary.filter(F.col("header_text").isNotNull())
-            .groupBy(F.col("header_text"))
-            .agg(F.count(F.lit(1)).alias("n_objects"),
-                 F.first(F.array_join("names", "|")).alias("normalized"),
-                 F.first("header_ok").alias("matches")))
+def header_variants(lines: DataFrame, contract: Contract = LISTINGS) -> DataFrame:
+    """Distinct header lines with how many files use them and how they normalise.
+
+    A file's header is taken to be its first line that is text, so files with broken bytes before it count, too.
+    """
+    text = decode_line(F.col("raw"))
+    headers = lines.groupBy("object_id").agg(F.min_by(text, F.when(text.isNotNull(), F.col("line_no"))).alias("header_text"))
+    variants = headers.filter("header_text is not null").groupBy("header_text").agg(F.count("*").alias("n_objects"))
+    names = variants.withColumn("names", normalized_names(csv_cells(F.col("header_text"))))
+    return names.select("header_text", "n_objects", F.array_join("names", "|").alias("normalized"), header_matches(F.col("names"), contract).alias("matches"))
 
 
 # ---- batch level ---------------------------------------------------------

@@ -1,22 +1,12 @@
-"""Reading landed files straight from storage.
+"""The plain CSV read of a folder whose files all carry the contract's header.
 
-``list_files`` and ``scan_lines`` give the same shapes as the ``landed_objects``
-and ``landed_lines`` tables, so the gate and every later stage run unchanged
-on a folder of real files. ``scan_csv`` is the plain header-based CSV read of
-one batch folder, with the file stem as lineage.
-
-Line numbers are derived without gathering a file in one task: each scan
-split is a contiguous run of one file's lines, so a line's number is the
-count of lines in the file's earlier splits plus its position inside its own
-split. Both come from small per-split aggregates.
-
-Spark's file sources skip names starting with '_' or '.', and a zero-byte
-file has no lines (it still appears in ``list_files``).
+Files that may have other headers, quoted line breaks in large files, or names that
+Spark's file sources skip are read by ``sluice.sources.storage`` and ``records`` instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,60 +15,6 @@ from sluice.functions.paths import file_stem
 from sluice.presets import LISTINGS
 
 
-def _relative(path_col, root: str):
-    prefix = root.rstrip("/").removeprefix("file:").lstrip("/") + "/"
-    return F.regexp_replace(path_col, "^(file:)?/*" + _regex_quote(prefix), "")
-
-
-def _regex_quote(s: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch != "/" else ch for ch in s)
-
-
-def file_id(path_col):
-    """A 64-bit id for a file path (the join key between listing and lines)."""
-    return F.xxhash64(path_col)
-
-
-def list_files(spark: SparkSession, root: str, bucket: str | None = None) -> DataFrame:
-    """Every file under ``root`` (recursively) shaped like ``landed_objects``; content is not read."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    files = reader.select("path", "length", "modificationTime")
-    # The binaryFile scan returns no row for a zero-byte file; the file index still lists it.
-    indexed = spark.createDataFrame([(p,) for p in reader.inputFiles()], "uri string").select(
-        F.url_decode(F.regexp_replace(F.regexp_replace("uri", "^file:(//)?", "file:"), "\\+", "%2B")).alias("path"))
-    empty = (indexed.join(files.select(F.regexp_replace("path", "^file:(//)?", "file:").alias("path")),
-                          "path", "left_anti")
-             .select("path", F.lit(0).cast("long").alias("length"),
-                     F.lit(None).cast("timestamp").alias("modificationTime")))
-    files = files.withColumn("path", F.regexp_replace("path", "^file:(//)?", "file:")).unionByName(empty)
-    return files.select(
-        file_id(F.col("path")).alias("object_id"),
-        F.lit(bucket or root.rstrip("/").rsplit("/", 1)[-1]).alias("bucket"),
-        _relative(F.col("path"), root).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.lit(None).cast("string").alias("etag"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.lit(None).cast("timestamp_ntz").alias("noticed_at"),
-    )
-
-
-def scan_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file under ``root`` shaped like ``landed_lines`` (raw bytes, 1-based)."""
-    text = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
-            .select(F.col("value").cast("binary").alias("raw"),
-                    F.col("_metadata.file_path").alias("path"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("seq")))
-    splits = text.groupBy("path", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return (text.join(offsets, ["path", "block"])
-            .select(file_id(F.url_decode(F.regexp_replace(F.regexp_replace("path", "^file:(//)?", "file:"),
-                                                          "\\+", "%2B"))).alias("object_id"),
-                    (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"),
-                    "raw"))
-
-
 def scan_csv(spark: SparkSession, path: str, contract: Contract = LISTINGS, multi_line: bool = False) -> DataFrame:
     """The CSV files of one folder as an all-string table, with ``source_file``.
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from sluice.functions.paths import file_stem
 from sluice.operators import gate
 from sluice.operators.rules import tag_reject_reasons
-from sluice.sources.files import list_files, scan_csv, scan_lines
+from sluice.sources.files import scan_csv
+from sluice.sources.records import scan_records
+from sluice.sources.storage import stored_files
 
 HEADER = "Name,Address,Type,Bedroom Limit,Guest Limit,Expiration Date,Location,X,Y"
 ROW = 'Bayou Inn,12 Elm St,Hotel,2,4,03/04/2020,"(29.96, -90.05)",3661234,520001'
@@ -52,9 +54,9 @@ def stage(folder: str) -> str:
 
 
 def test_fixture_files_get_their_verdicts(spark, scratch):
-    root = stage(scratch)
-    objects = list_files(spark, root, bucket="b")
-    lines = scan_lines(spark, root)
+    stage(os.path.join(scratch, "b"))
+    objects = stored_files(spark, scratch)
+    lines = scan_records(objects, scratch)
     audit = gate.audit_objects(objects, gate.object_summary(lines))
     got = {r.file_name: r.reason for r in audit.collect()}
     assert got == {name: reason for name, (_, reason) in FILES.items()}
@@ -73,10 +75,9 @@ def test_fixture_files_get_their_verdicts(spark, scratch):
 
 
 def test_line_numbers_follow_the_file(spark, scratch):
-    root = stage(scratch)
-    lines = scan_lines(spark, root)
-    objects = list_files(spark, root, bucket="b").filter(F.col("object_key").endswith("gaps.csv"))
-    got = sorted((r.line_no, bytes(r.raw)) for r in lines.join(objects.select("object_id"), "object_id").collect())
+    stage(os.path.join(scratch, "b"))
+    objects = stored_files(spark, scratch).filter(F.col("object_key").endswith("gaps.csv"))
+    got = sorted((r.line_no, bytes(r.raw)) for r in scan_records(objects, scratch).collect())
     want = list(enumerate(FILES["gaps.csv"][0].split(b"\n")[:-1], start=1))
     assert got == want
 
