@@ -5,8 +5,11 @@ within sqrt(2 - 2c) of each other. Vectors of a label are dealt into blocks arou
 centres; two blocks meet only if their covering radii leave room for a pair. Where
 they meet, each block is a cover tree, nested levels of balls with halving radii,
 and both trees are walked down together: a pair of balls goes on only if its
-centres are no further apart than the radii and the threshold allow. The pairs
-that reach the bottom are decided by their cosine in double precision.
+centres are no further apart than the radii and the threshold allow. Where balls
+hold few points or few pairs drop out, going on would cost more than one matrix
+product, which then finds the candidates. All are decided by their cosine in double
+precision. Each two blocks meet once, and only with those vectors that lie within the
+threshold of the plane between their centres.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from sluice.session import saved
 #: Different vectors in a block, about, and the most centres per label.
 BLOCK, CENTRES = 1024, 256
 _SLACK = 1e-6
+#: A level of a tree has at most one ball for so many points, and testing a pair by itself costs as much as so many in a matrix product.
+_FEW, _SINGLE = 8, 50
 _NONE = np.iinfo(np.int64).max
 
 
@@ -49,9 +54,10 @@ class CoverTree:
         self.centre, self.reach, self.parent = [np.zeros(1, int)], [_distances(points, points[:1]).max(axis=0)], [np.zeros(1, int)]
         while width > least / 2:
             centres, parents, new_home, reach = [], [], np.zeros(len(points), int), []
+            most = max(len(self.centre[-1]), len(points) // _FEW)
             order = np.argsort(home, kind="stable")
             for ball, rows in enumerate(np.split(order, np.flatnonzero(np.diff(home[order])) + 1)):
-                while len(rows):
+                while len(rows) and len(centres) <= most:
                     # The first point left covers all within the width; the rest go on.
                     away = _distances(self.points[rows], self.points[rows[:1]])[:, 0]
                     near = away <= width
@@ -61,7 +67,11 @@ class CoverTree:
                     parents.append(ball)
                     reach.append(away[near].max())
                     rows = rows[~near]
-            home, width = new_home, width / 2
+            width /= 2
+            if len(centres) > most:  # too many balls to be of use: this level repeats the one above
+                centres, parents, reach = self.centre[-1], np.arange(len(self.centre[-1])), self.reach[-1]
+            else:
+                home = new_home
             for level, values in ((self.centre, centres), (self.reach, reach), (self.parent, parents)):
                 level.append(np.array(values))
         self.centre.append(np.arange(len(points)))
@@ -78,6 +88,7 @@ class CoverTree:
 def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the two trees that may lie within the threshold, by a walk down both trees at once."""
     i, j = np.zeros(1, int), np.zeros(1, int)
+    worth = len(left.points) * len(right.points) // _SINGLE
     for level in range(len(left.centre)):
         kept = []
         for part in np.array_split(np.arange(len(i)), len(i) // 65_536 + 1):
@@ -89,6 +100,11 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np
         if level + 1 < len(left.centre):
             (own, begin, count), (other, other_begin, other_count) = left.children(level), right.children(level)
             pairs = count[i] * other_count[j]
+            if pairs.sum() > worth:
+                least = 1 - (threshold + _SLACK) ** 2 / 2
+                parts = range(0, len(left.points), BLOCK)
+                found = [np.nonzero(left.points[k:k + BLOCK] @ right.points.T >= least) for k in parts]
+                return np.concatenate([a + k for k, (a, _) in zip(parts, found)]), np.concatenate([b for _, b in found])
             place = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
             width = np.repeat(other_count[j], pairs)
             i, j = own[np.repeat(begin[i], pairs) + place // width], other[np.repeat(other_begin[j], pairs) + place % width]
@@ -116,6 +132,7 @@ def _join(cosine: float):
             i, j = i[sure], j[sure]
             # Count every link, but pass on only one edge for each vector: to the smallest it reaches here.
             links = np.bincount(i, right["copies"].to_numpy()[j], len(one)).astype(np.int64)
+            back_links = np.zeros(len(other), np.int64) if same else np.bincount(j, left["copies"].to_numpy()[i], len(other)).astype(np.int64)
             reach, before = one.copy(), None
             back = np.zeros(0, np.int64)
             while before is None or (reach != before).any():
@@ -123,20 +140,26 @@ def _join(cosine: float):
                 np.minimum.at(back, j, reach[i])
                 np.minimum.at(reach, i, back[j])
             met = back < _NONE
-            return pa.table({"node": np.concatenate([one, other[met]]), "other": np.concatenate([reach, back[met]]), "links": np.concatenate([links, np.zeros(met.sum(), np.int64)])})
+            return pa.table({"node": np.concatenate([one, other[met]]), "other": np.concatenate([reach, back[met]]), "links": np.concatenate([links, back_links[met]])})
         return pa.table({"node": reach, "other": reach, "links": links})
     return of_blocks
 
 
-def _nearest_centre(centres: dict[int, np.ndarray]):
+def _nearest_centre(centres: dict[int, np.ndarray], threshold: float):
+    """Of each vector, the cell of its nearest centre, how far that is, and the other cells that may hold a vector within the threshold."""
     def of_columns(labels: pa.Array, vectors: pa.Array) -> pa.Array:
         points, label = _unit(_matrix(pa.chunked_array([vectors]))), labels.to_numpy(zero_copy_only=False)
-        cell, away = np.zeros(len(points), np.int32), np.zeros(len(points))
+        cell, away, near = np.zeros(len(points), np.int32), np.zeros(len(points)), [None] * len(points)
         for one in np.unique(label):
             rows = np.flatnonzero(label == one)
             distance = _distances(points[rows], centres[one])
             cell[rows], away[rows] = distance.argmin(axis=1), distance.min(axis=1)
-        return pa.StructArray.from_arrays([pa.array(cell), pa.array(away)], ["cell", "away"])
+            # Those vectors lie beyond the plane between the two centres, so this one has to lie close to it.
+            apart = _distances(centres[one], centres[one])[cell[rows]]
+            close = distance ** 2 - away[rows, None] ** 2 <= 2 * threshold * apart + _SLACK
+            for row, cells in zip(rows, close):
+                near[row] = np.flatnonzero(cells)
+        return pa.StructArray.from_arrays([pa.array(cell), pa.array(away), pa.array(near, pa.list_(pa.int32()))], ["cell", "away", "near"])
     return of_columns
 
 
@@ -166,7 +189,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, id_column: str = "vec
     for label, n in wanted.items():
         chosen = [r["vector"] for r in sample if r["label"] == label][:n]
         centres[label] = _unit(np.array(chosen)) if chosen else np.eye(1, len(different.first()["vector"]))
-    place = F.arrow_udf(_nearest_centre(centres), "cell int, away double")
+    threshold = float(np.sqrt(2 - 2 * cosine))
+    place = F.arrow_udf(_nearest_centre(centres, threshold), "cell int, away double, near array<int>")
     placed = saved(different.withColumn("at", place("label", "vector")).select("label", "id", "copies", "vector", "at.*"), "placed")
     # A cell with many vectors is split into blocks, which have their own radii.
     cells = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
@@ -176,10 +200,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, id_column: str = "vec
     gaps = [(label, i, j, float(d)) for label, c in centres.items() for i, row in enumerate(_distances(c, c)) for j, d in enumerate(row)]
     gaps = vectors.sparkSession.createDataFrame(gaps, f"label {dict(different.dtypes)['label']}, cell int, cell2 int, gap double")
     pairs = radii.join(gaps, ["label", "cell"]).join(radii.toDF("label", "cell2", "block2", "radius2"), ["label", "cell2"])
-    pairs = saved(pairs.filter(F.col("gap") <= F.col("radius") + F.col("radius2") + float(np.sqrt(2 - 2 * cosine)) + _SLACK).select("label", "block", "block2"), "pairs")
+    meet = (F.col("gap") <= F.col("radius") + F.col("radius2") + threshold + _SLACK) & (F.col("block") <= F.col("block2"))
+    pairs = saved(pairs.filter(meet).select("label", "cell", "block", "cell2", "block2"), "pairs")
     columns = ["label", "block", "block2", "id", "copies", "vector"]
-    left = blocked.join(pairs, ["label", "block"]).select(columns)
-    right = blocked.withColumnRenamed("block", "block2").join(pairs, ["label", "block2"]).select("label", F.col("block").alias("first"), F.col("block2").alias("block"), "id", "copies", "vector")
+    blocked = blocked.withColumnRenamed("cell", "own")
+    left = blocked.join(pairs, ["label", "block"]).filter(F.array_contains("near", F.col("cell2"))).select(columns)
+    right = blocked.withColumnRenamed("block", "block2").join(pairs, ["label", "block2"]).filter(F.array_contains("near", F.col("cell")))
+    right = right.select("label", F.col("block").alias("first"), F.col("block2").alias("block"), "id", "copies", "vector")
     left, right = left.toDF(*left.columns), right.toDF(*right.columns)
     met = left.groupBy("label", "block", "block2").cogroup(right.groupBy("label", "first", "block")).applyInArrow(_join(cosine), _LINKS)
     met = saved(met, "vector_links")
