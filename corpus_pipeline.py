@@ -10,6 +10,13 @@ from sluice.llm.tables import read
 from sluice.session import saved
 
 
+def _spare(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have yet."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Set each document's language to the predicted one; drop documents without any letter, which have none.
 
@@ -26,11 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """
     shared = saved(docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("of")), "shared_ids")
     is_shared = docs["doc_id"].eqNullSafe(shared["of"])
-    key = F.xxhash64("doc_id", "text").alias("key")
-    different = docs.join(shared, is_shared, "left_semi").groupBy(key).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*", "key")
-    keyed = docs.join(shared, is_shared, "left_anti").withColumn("key", F.col("doc_id").cast("long")).unionByName(different)
-    copies = near_copies.near_copies(keyed, id_column="key").filter("not kept").select("key")
-    return keyed.join(copies, "key", "left_anti").select(docs.columns)
+    key = _spare(docs, "key")
+    different = docs.join(shared, is_shared, "left_semi").groupBy(F.xxhash64("doc_id", "text").alias(key)).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*", key)
+    keyed = docs.join(shared, is_shared, "left_anti").withColumn(key, F.col("doc_id").cast("long")).unionByName(different)
+    copies = near_copies.near_copies(keyed.select("text", key), id_column=key).filter("not kept").select(key)
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,7 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     mixed = mixing.mix(sizes, mixing.capped_targets(sources))
     copies = mixed.groupBy("id").agg(F.max("copies").alias("copies")).filter("copies > 0").toDF("of", "times")
     taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["of"]))
-    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*(docs[c] for c in docs.columns))
+    each = F.explode(F.sequence(F.lit(1), copies["times"])).alias(_spare(docs, "copy"))
+    return taken.select(*(docs[c] for c in docs.columns), each).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
