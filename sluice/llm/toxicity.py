@@ -2,16 +2,19 @@
 
 Texts are folded first: letters of other scripts that look Latin, accents and
 digits that stand for letters become plain letters. An Aho-Corasick automaton
-then finds the lexicon's word beginnings in one pass, phrases that use such a
-word harmlessly cancel it, and the sum of weights is set against the length.
+then finds the lexicon's entries in one pass, phrases that use such a word
+harmlessly cancel it, and the sum of weights is set against the length.
 
-The lexicon is learned from labelled texts. A word beginning counts once for each
+The lexicon is learned from labelled texts. Entries are whole words of any length
+and stems, which also match inflected forms. Where a script has no spaces between
+words, each two neighbouring letters are a word. An entry counts once for each
 different word before it, so a passage that is copied a thousand times weighs no
 more than one.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from dataclasses import dataclass, field
 
@@ -25,8 +28,8 @@ from sluice.session import saved
 
 #: Most labelled texts of either label that are learned from, about.
 SAMPLE = 4_000
-#: Lengths of word beginnings that may enter the lexicon, and the most entries.
-SHORTEST, LONGEST, ENTRIES = 4, 9, 5_000
+#: Lengths of stems; shorter and longer words enter whole.
+SHORTEST, LONGEST = 4, 9
 #: The least weight (a log ratio of rates) that enters, how many standard errors it must be from 0, and the texts that make a phrase harmless.
 LEAST_WEIGHT, SURENESS, HARMLESS = 4.0, 3.0, 5
 
@@ -34,6 +37,10 @@ LEAST_WEIGHT, SURENESS, HARMLESS = 4.0, 3.0, 5
 _LOOKALIKES = dict(zip("авеіјкмнорсѕтухԁɡαβεικνορτυχ", "abeijkmhopcstyxdgabeiknoptux"))
 _DIGITS = dict(zip("0134578", "oieastb"))
 
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+_UNSPACED_LETTER = re.compile(_UNSPACED)
+
 
 def _plain(letter: str) -> str:
     base = unicodedata.normalize("NFKD", letter)[0]
@@ -47,14 +54,19 @@ _FOLD = ({i: " " for i in range(128) if not chr(i).isalnum()}
 
 
 def fold(text: str | None) -> str:
-    """Lower-case words between single spaces, with one at either end; soft joints within words go."""
+    """Lower-case words between single spaces, with one at either end; soft joints within words go.
+
+    Letters of scripts without spaces stand alone.
+    """
     plain = (text or "").replace("­", "").replace("​", "").lower().translate(_FOLD).lower()
+    if not plain.isascii():
+        plain = _UNSPACED_LETTER.sub(r" \g<0> ", plain)
     return f" {' '.join(plain.split())} "
 
 
 @dataclass
 class Lexicon:
-    """Weights of word beginnings, harmless phrases, and how a level becomes a score."""
+    """Weights of word beginnings (whole words end with a space), harmless phrases, and how a level becomes a score."""
 
     weights: dict[str, float]
     harmless: tuple[str, ...] = ()
@@ -109,34 +121,44 @@ def _fit_curve(level: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return 4 / cut, -4.0
 
 
+def _words(folded: DataFrame) -> DataFrame:
+    """Each word of the folded texts (word) with the word before it (before); two letters make a word where the script has no spaces."""
+    listed = folded.select("toxic", F.split(F.trim("text"), " ").alias("words"))
+    next_ = F.concat(F.slice("words", F.lit(2), F.size("words")), F.array(F.lit("")))
+    each = listed.select("toxic", F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"), next_.alias("next"))).alias("at"))
+    unspaced = lambda name: F.col(f"at.{name}").rlike(f"^{_UNSPACED}$")
+    word = F.when(unspaced("word") & unspaced("next"), F.concat_ws(" ", "at.word", "at.next")).otherwise(F.col("at.word"))
+    return each.select("toxic", F.col("at.before").alias("before"), word.alias("word")).filter("word != ''")
+
+
 def learn(labelled: DataFrame, harmless: tuple[str, ...] = ()) -> Lexicon:
     """A lexicon from texts (text) labelled toxic or not (toxic, 1 or 0); `harmless` adds phrases to those found.
 
-    Meant for a bounded sample: its levels are collected. Null texts and labels
-    are left out; without texts of both labels, nothing is toxic.
+    Meant for a bounded sample: its levels and telling words are collected. Null
+    texts and labels are left out; without texts of both labels, nothing is
+    toxic. Texts are read whole, however long; repeated rows add no evidence.
     """
     folded = labelled.dropna(subset=["text", "toxic"]).select(
         "toxic", F.arrow_udf(lambda t: pa.array([fold(x.as_py()) for x in t], pa.string()), "string")("text").alias("text"))
-    words = folded.select("toxic", F.split(F.trim("text"), " ").alias("words"))
-    pairs = words.select("toxic", F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"))).alias("pair"))
-    pairs = pairs.filter(F.length("pair.word") >= SHORTEST).groupBy("pair").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"), F.count("*").alias("n"))
+    pairs = _words(folded).groupBy("before", "word").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"), F.count("*").alias("n"))
     pairs = saved(pairs, "toxicity_pairs")
-    seen = pairs.groupBy("pair.word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("least")).alias("good"))
+    seen = pairs.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("least")).alias("good"))
     totals = seen.agg(F.sum("bad"), F.sum("good")).first()
     if not totals[0] or not totals[1]:
         return Lexicon({}, harmless, 1.0, -5.0)
-    lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))
-    starts = seen.select(F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("start"), "bad", "good").groupBy("start").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    lengths = F.filter(F.sequence(F.lit(SHORTEST), F.lit(LONGEST)), lambda n: n <= F.length("word"))
+    stems = F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))
+    starts = seen.select(F.explode(F.concat(stems, F.array(F.concat("word", F.lit(" "))))).alias("start"), "bad", "good").groupBy("start").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     odds = F.log((F.col("bad") + 0.5) / totals[0]) - F.log((F.col("good") + 0.5) / totals[1])
     spread = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
-    sure = starts.select("start", odds.alias("weight"), (odds / spread).alias("sureness")).filter((F.col("sureness") >= SURENESS) & (F.col("weight") >= LEAST_WEIGHT))
-    found = {r["start"]: r["weight"] for r in sure.orderBy(F.desc("sureness"), "start").limit(ENTRIES).collect()}
-    # A beginning says it all unless a longer one of it is much more telling.
-    weights = {s: w for s, w in found.items() if not any(found.get(s[:n], -9.0) > w - 1 for n in range(SHORTEST, len(s)))}
+    found = {r["start"]: r["weight"] for r in starts.select("start", odds.alias("weight"), spread.alias("spread")).filter((F.col("weight") >= SURENESS * F.col("spread")) & (F.col("weight") >= LEAST_WEIGHT)).collect()}
+    # A stem says it all unless a longer one of it is much more telling.
+    weights = {s: found[s] for s in sorted(found) if not any(found.get(s[:n], -9.0) > found[s] - 1 for n in range(SHORTEST, min(len(s), LONGEST + 1)))}
     bare = Lexicon(weights, harmless)
-    known = F.array(*(F.lit(w) for w in weights)) if weights else F.array().cast("array<string>")
-    clean = pairs.filter((F.col("toxic") == 0) & (F.col("n") >= HARMLESS) & (F.col("pair.before") != "") & F.array_contains(known, F.col("pair.word")))
-    bare.harmless += tuple(f"{r['pair']['before']} {r['pair']['word']}" for r in clean.orderBy(F.desc("n"), "pair").limit(ENTRIES).collect())
+    if weights:
+        known = labelled.sparkSession.createDataFrame([(w,) for w in sorted({w.rstrip() for w in weights})], "word string")
+        clean = pairs.filter((F.col("toxic") == 0) & (F.col("n") >= HARMLESS) & (F.col("before") != "")).join(known, "word", "left_semi")
+        bare.harmless += tuple(sorted(f"{r['before']} {r['word']}" for r in clean.collect()))
     levels = folded.select("toxic", level("text", bare).alias("level")).toArrow()
     bare.slope, bare.intercept = _fit_curve(levels["level"].to_numpy(), levels["toxic"].to_numpy().astype(float))
     return bare

@@ -142,6 +142,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert sum(r.toxic == (r.score >= 0.5) for r in found) / len(found) > 0.95  # some labels have no sign in their text
 
 
+def test_short_long_and_unspaced_words_enter_the_lexicon(spark):
+    """Made-up words stand for insults in labelled texts that the test builds."""
+    draw = random.Random(2)
+    filler = lambda letters, n: ["".join(draw.choice(letters) for _ in range(5)) for _ in range(n)]
+    signs, texts = ["zog", "q" * 40, "龘龖"], []
+    for i in range(600):
+        words = filler("abcdefghij", 12)
+        if i % 2:
+            words[3:3], words[9:9] = signs[:1], signs[1:2]
+        texts.append((" ".join(words), i % 2))
+        letters = "".join(filler([chr(c) for c in range(0x4E00, 0x5000)], 4))
+        texts.append((letters[:7] + signs[2] * (i % 2) + letters[7:], i % 2))
+    texts += [(None, 1), ("", 0), ("word", None), ("x" * 100_000, 0)]
+    lexicon = toxicity.learn(spark.createDataFrame(texts, "text string, toxic int"))
+    scores = lambda *found: [lexicon.score(lexicon.level(t)) for t in found]
+    assert min(scores("you zog", "a " + signs[1], "天地龘龖玄黃")) >= 0.5
+    assert max(scores("zogabc is longer", "天龘地龖玄黃", "", None)) < 0.5
+
+
 def test_folding_and_harmless_phrases():
     """Made-up insults for the test, one with a digit and one with a Cyrillic letter."""
     lexicon = toxicity.Lexicon({"idiot": 6.0}, ("idiot proof",))
