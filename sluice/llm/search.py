@@ -4,12 +4,13 @@ Vectors are cut into slices of their components, and each slice has its own list
 of partial scores. A vector whose whole score reaches a cutoff must reach its
 equal share in at least one list. So:
 
-1. each list gives its best entries; their whole scores set a safe cutoff;
-2. each list gives every entry that reaches its share of the cutoff;
-3. the whole scores of those entries decide.
+1. the lists of one block of rows give their best entries; whole scores of any
+   k rows set a safe cutoff;
+2. each list of every block gives the entries that reach their share of the cutoff;
+3. the whole scores of those entries decide, and each block returns at most k a query.
 
 Queries and rows meet in blocks of bounded size, so neither side is ever
-broadcast or gathered.
+broadcast or gathered, and all rows are gone through once.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from sluice.session import saved
 
-#: Queries and rows that meet in one task, and slices of a vector.
-QUERIES, ROWS, SLICES = 1024, 16_384, 4
+#: Queries and rows that meet in one task, rows that are scored at a time, and slices of a vector.
+QUERIES, ROWS, STEP, SLICES = 4096, 16_384, 1024, 4
 
 
 def _matrix(column) -> np.ndarray:
@@ -41,41 +42,47 @@ def _partial(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     return [a @ b.T for a, b in zip(np.array_split(left, SLICES, axis=1), np.array_split(right, SLICES, axis=1))]
 
 
-def _first_phase(k: int) -> Callable:
+def _best(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k highest scores of each query, ties to the smaller row."""
+    order = np.lexsort((row, -score, query))
+    query, row, score = query[order], row[order], score[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], row[best], score[best]
+
+
+def _meet(k: int, first: bool) -> Callable:
+    """Best rows of a block for each of its queries: from the heads of the lists in the first phase, from what reaches the cutoff in the last two."""
     def of_blocks(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = _pairs([], [], [])
         if not len(queries) or not len(rows):
-            return _pairs([], [], [])
-        query, row = queries["id"].to_numpy(), rows["id"].to_numpy()
-        lists = _partial(_matrix(queries["vector"]), _matrix(rows["vector"]))
-        own, whole, seen = query[:, None] == row, sum(lists), np.zeros((len(query), len(row)), bool)
-        for scores in lists:
-            scores[own] = -np.inf
-            np.put_along_axis(seen, np.argpartition(-scores, min(k, len(row)) - 1, axis=1)[:, :k], True, axis=1)
-        i, j = np.nonzero(seen & ~own)
-        return _pairs(query[i], row[j], whole[i, j])
+            return found
+        query, left = queries["id"].to_numpy(), _matrix(queries["vector"])
+        for at in range(0, len(rows), STEP):
+            part = rows.slice(at, STEP)
+            row, lists = part["id"].to_numpy(), _partial(left, _matrix(part["vector"]))
+            if first:
+                enough = np.zeros((len(query), len(row)), bool)
+                for scores in lists:
+                    np.put_along_axis(enough, np.argpartition(-scores, min(k, len(row) - 1), axis=1)[:, :k + 1], True, axis=1)
+            else:
+                share = queries["cutoff"].to_numpy()[:, None] / SLICES
+                enough = np.logical_or.reduce([scores >= share for scores in lists])
+            i, j = np.nonzero(enough & (query[:, None] != row))
+            whole = sum(scores[i, j] for scores in lists)
+            if not first:
+                reached = whole >= queries["cutoff"].to_numpy()[i]
+                i, j, whole = i[reached], j[reached], whole[reached]
+            before = (found[name].to_numpy() for name in found.column_names)
+            found = _pairs(*_best(*(np.concatenate(pair) for pair in zip(before, (query[i], row[j], whole.astype(np.int64)))), k))
+        return found
     return of_blocks
 
 
-def _last_phases(queries: pa.Table, rows: pa.Table) -> pa.Table:
-    if not len(queries) or not len(rows):
-        return _pairs([], [], [])
-    query, row = queries["id"].to_numpy(), rows["id"].to_numpy()
-    cutoff = queries["cutoff"].to_numpy()[:, None]
-    lists = _partial(_matrix(queries["vector"]), _matrix(rows["vector"]))
-    enough = np.any([scores >= cutoff / SLICES for scores in lists], axis=0) & (query[:, None] != row)
-    i, j = np.nonzero(enough)
-    whole = sum(scores[i, j] for scores in lists)
-    best = whole >= cutoff[i, 0]
-    return _pairs(query[i[best]], row[j[best]], whole[best])
-
-
-def _in_blocks(queries: DataFrame, rows: DataFrame, meet: Callable, n_queries: int, n_rows: int) -> DataFrame:
-    """Let every block of queries meet every block of rows."""
-    query_blocks, row_blocks = -(-n_queries // QUERIES), -(-n_rows // ROWS)
-    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+def _in_blocks(queries: DataFrame, rows: DataFrame, meet: Callable, query_blocks: int, row_blocks: int) -> DataFrame:
+    """Let every block of queries meet every block of rows, which have their block (r) already."""
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.withColumn("q", own(query_blocks)).withColumn("r", every(row_blocks))
-    right = rows.withColumn("r", own(row_blocks)).withColumn("q", every(query_blocks))
+    left = queries.withColumn("q", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int")).withColumn("r", every(row_blocks))
+    right = rows.withColumn("q", every(query_blocks))
     left, right = left.toDF(*left.columns), right.toDF(*right.columns)
     return left.groupBy("q", "r").cogroup(right.groupBy("q", "r")).applyInArrow(meet, "query_id long, vec_id long, score long")
 
@@ -97,15 +104,18 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both sides are (id, vector) with whole-number components and equal lengths.
     Returns query_id, rank (from 1), vec_id and score; all rows if there are
     fewer than k. A row with the query's own id is not a candidate. Rows with a
-    null id or vector take no part.
+    null id or vector take no part. Rows that repeat an id are
+    candidates of their own; of queries that do, one is answered.
     """
     rows, queries = (saved(x.select(F.col("id").cast("long").alias("id"), "vector").dropna(), "vectors") for x in (rows, queries))
-    n_rows, n_queries = max(1, rows.count()), max(1, queries.count())
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = _in_blocks(queries, rows, _first_phase(k), n_queries, n_rows)
-    kth = first.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k).groupBy("query_id").agg(F.min("score").alias("score"), F.count("*").alias("n"))
+    queries = queries.dropDuplicates(["id"])
+    query_blocks, row_blocks = (max(1, -(-x.count() // size)) for x, size in ((queries, QUERIES), (rows, ROWS)))
+    rows = rows.withColumn("r", F.pmod(F.xxhash64("id"), F.lit(row_blocks)).cast("int"))
+    first = _in_blocks(queries, rows.filter("r = 0"), _meet(k, True), query_blocks, 1)
+    kth = first.groupBy("query_id").agg(F.min("score").alias("score"), F.count("*").alias("n"))
     # With fewer than k candidates in sight, everything counts.
     cutoff = F.when(F.col("n") == k, F.col("score").cast("double")).otherwise(float("-inf"))
-    asked = saved(queries.join(kth, F.col("id") == F.col("query_id")).select("id", "vector", cutoff.alias("cutoff")), "cutoffs")
-    best = _in_blocks(asked, rows, _last_phases, n_queries, n_rows)
+    asked = saved(queries.join(kth, F.col("id") == F.col("query_id"), "left").select("id", "vector", cutoff.alias("cutoff")), "cutoffs")
+    best = _in_blocks(asked, rows, _meet(k, False), query_blocks, row_blocks)
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

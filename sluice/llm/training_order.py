@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.rolling import mix
 from sluice.session import run_folder, saved
+from sluice.sources.storage import open_storage
 
 #: How these vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,7 +93,7 @@ def _shard(folder: str, length: int, per_shard: int):
     def of_shard(rows: pa.Table) -> pa.Table:
         slots = rows["slot"].to_numpy()
         order, shard = np.argsort(slots), int(slots[0]) // per_shard
-        system, path = pyarrow.fs.FileSystem.from_uri(folder)
+        system, path = open_storage(folder)
         system.create_dir(path)
         name, own = f"{path}/{shard:08d}.bin", f"{path}/_{shard:08d}.{TaskContext.get().taskAttemptId()}"
         codec, tokens = pa.Codec("zstd"), rows["tokens"].combine_chunks()
@@ -119,7 +119,6 @@ def write_training_order(documents: DataFrame, ranks_file: str | None = None, fo
         ranks = file.read()
     spark = documents.sparkSession
     folder = folder or run_folder(spark, "training_order")
-    folder = folder if "://" in folder else f"file://{folder}"
     texts = documents.select(F.col(id_column).cast("long"), text_column)
     packed = saved(texts.mapInArrow(_packed(ranks, length), "block int, place long, first_id long, tokens binary"), "sequences", "zstd")
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -54,6 +54,7 @@ def test_documents_without_words_stay_spread_over_tasks(spark):
 def test_search_matches_all_scores(spark, monkeypatch):
     monkeypatch.setattr(search, "QUERIES", 5)
     monkeypatch.setattr(search, "ROWS", 40)
+    monkeypatch.setattr(search, "STEP", 7)
     draw = np.random.default_rng(1)
     vectors = draw.integers(-3, 4, (150, 6))  # few values, so many ties
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(150, None)], "id long, vector array<long>")
@@ -67,6 +68,14 @@ def test_search_matches_all_scores(spark, monkeypatch):
         assert got == want
 
 
+def test_blocks_return_at_most_k_rows_of_equal_vectors():
+    table = lambda n, **more: pa.table({"id": np.arange(n), "vector": [[1, 2, 3, 4]] * n} | more)
+    for first in (True, False):
+        found = search._meet(3, first)(table(2, cutoff=[30.0] * 2), table(5000))
+        assert len(found) == 6 and set(found["score"].to_pylist()) == {30}
+    assert found["vec_id"].to_pylist() == [1, 2, 3, 0, 2, 3]
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK", 30)
     draw = np.random.default_rng(4)
@@ -98,7 +107,7 @@ def test_every_number_gets_one_slot():
 def test_shards_hold_every_token_at_its_place(spark, scratch):
     texts = [None, "", "a short text", "word " * 300, "é" * 90]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    index = training_order.write_training_order(documents, folder=scratch, length=16, per_shard=7).collect()
+    index = training_order.write_training_order(documents, folder=f"file:{scratch}", length=16, per_shard=7).collect()
     shards = {r.shard: np.fromfile(os.path.join(scratch, f"{r.shard:08d}.bin"), np.uint16) for r in index}
     assert sorted(r.slot for r in index) == list(range(len(index))) and sum(map(len, shards.values())) == 16 * len(index)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
