@@ -1,9 +1,10 @@
 """Group documents whose sets of word shingles are nearly the same.
 
 Texts with equal sets are one class from the start. For each class, many
-universal hash functions take their minimum over the shingles; classes that
-agree in a whole band of minima are candidates, and chains of candidates make
-clusters. Links are then confirmed on the full sets, block by block:
+universal hash functions take their minimum over the shingles. Classes that agree
+in a whole band of minima meet, and those whose signatures, a byte for each
+minimum, agree far too little part again. Chains of the rest make clusters. Links
+are then confirmed on the full sets, block by block:
 
 1. within blocks of a cluster that are small enough for one task;
 2. between blocks, with the cluster's best linked document;
@@ -30,6 +31,8 @@ from sluice.session import saved
 
 #: Minima in a band, and the chance that a link at the threshold shares no band.
 BAND, MISSED = 5, 1e-6
+#: Least share of minima that candidates have in common, standard errors allowed for that share, and how often a bucket is checked against a document of it.
+ALIKE, ERRORS, CHECKS = 0.5, 5, 2
 #: Documents of a cluster that one task compares with each other, and shingles they hold, about.
 BLOCK, BLOCK_SHINGLES = 256, 1 << 22
 
@@ -82,18 +85,54 @@ def _signatures(words: int, bands: int):
                 some = count > 0
                 begin = (np.cumsum(count) - count)[some]
                 band = np.zeros((len(rows), bands), np.uint64)
+                signature = np.zeros((len(rows), bands * BAND), np.uint8)
                 total, crossed = np.zeros((2, len(rows)), np.uint64)
                 if len(values):
                     for i, (factor, term) in enumerate(zip(factors, terms)):
                         least = np.minimum.reduceat(values * factor + term, begin)
+                        signature[some, i] = mix(least) >> np.uint64(56)
                         band[some, i // BAND] = mix(band[some, i // BAND] + least + np.uint64(i // BAND))
                     total[some] = np.add.reduceat(values, begin)
                     crossed[some] = np.bitwise_xor.reduceat(mix(values), begin)
                 lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * bands, band.ravel().view(np.int64))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(count), pa.array(total.view(np.int64)), pa.array(crossed.view(np.int64)), lists], names=["id", "n", "total", "crossed", "bands"])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(count), pa.array(total.view(np.int64)), pa.array(crossed.view(np.int64)), lists, pa.array([row.tobytes() for row in signature], pa.binary())], names=["id", "n", "total", "crossed", "bands", "signature"])
     return of_batches
 
 
+def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Share of minima that two signatures have in common."""
+    return pa.array([float(np.mean(np.frombuffer(a.as_buffer(), np.uint8) == np.frombuffer(b.as_buffer(), np.uint8))) for a, b in zip(left, right)], pa.float64())
+
+
+def _candidates(spread: DataFrame, signatures: DataFrame, minima: int, percent: int) -> DataFrame:
+    """Edges (node, other) that keep linked documents connected, from (id, band) and (id, signature).
+
+    The smallest document of each bucket checks the others. Signatures obey the
+    triangle inequality: of two linked documents, either both are like that one,
+    or both differ from it enough to stay for the next check. So no link is lost
+    unless its own share of equal minima is off by more than the errors allowed
+    for, about one in a million. What all checks leave in a bucket stays together.
+    """
+    alike = percent / 100
+    apart = 1 - alike + ERRORS * (alike * (1 - alike) / minima) ** 0.5
+    least = max(0.0, min(ALIKE, 1 - apart))
+    found = spread.select(F.col("id").alias("node"), F.col("id").alias("other")).limit(0)
+    for check in range(CHECKS + 1):
+        buckets = saved(spread.groupBy("band").agg(F.min("id").alias("other"), F.max("id").alias("most")).filter("other < most").select("band", "other"), "buckets")
+        if buckets.isEmpty():
+            break
+        met = spread.join(buckets, "band").filter("id != other")
+        pairs = met.select("id", "other").distinct()
+        if check == CHECKS:
+            return found.unionByName(pairs.withColumnRenamed("id", "node"))
+        others = signatures.toDF("other", "of_other")
+        agreement = F.arrow_udf(_agreement, "double")("signature", "of_other")
+        checked = saved(saved(pairs.join(signatures, "id"), "pairs").join(others, "other").select("id", "other", agreement.alias("agreement")), "agreements")
+        found = found.unionByName(checked.filter(F.col("agreement") >= least).select(F.col("id").alias("node"), "other"))
+        spread = saved(met.join(checked.filter(F.col("agreement") < least + apart), ["id", "other"], "left_semi").select("id", "band"), "unchecked")
+    return found
+
+
 def _sets(words: int):
     def of_column(texts: pa.Array) -> pa.Array:
         parts = list(shingles(texts, words))
@@ -211,13 +250,13 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_colu
     """
     bands = ceil(log(MISSED) / log(1 - (percent / 100) ** BAND))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    marks = saved(texts.mapInArrow(_signatures(words, bands), "id long, n long, total long, crossed long, bands array<long>"), "signatures")
+    marks = saved(texts.mapInArrow(_signatures(words, bands), "id long, n long, total long, crossed long, bands array<long>, signature binary"), "signatures")
     known = marks.filter("n > 0 and id is not null")
     same_set = ["total", "crossed", "n"]
     classes = saved(known.groupBy(*same_set).agg(F.min("id").alias("id")), "classes")
-    spread = known.join(classes, [*same_set, "id"], "left_semi").select("id", F.explode("bands").alias("band"))
-    buckets = saved(spread.groupBy("band").agg(F.min("id").alias("other"), F.max("id").alias("most")).filter("other < most").select("band", "other"), "buckets")
-    clusters = components(spread.join(buckets, "band").select(F.col("id").alias("node"), "other"))
+    different = known.join(classes, [*same_set, "id"], "left_semi")
+    spread = different.select("id", F.explode("bands").alias("band"))
+    clusters = components(_candidates(spread, different.select("id", "signature"), bands * BAND, percent))
     clusters = saved(clusters.select("root", F.col("node").alias("id")).join(known.select("id", "n").distinct(), "id"), "clusters")
     blocks = clusters.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = clusters.join(blocks, "root").select("root", "blocks", "id", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))

@@ -61,6 +61,18 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     assert got == {i: (len(sets[i]), root, i == root) for i, root in roots.items()}
 
 
+def test_signatures_part_what_only_a_band_brings_together(spark):
+    """Made-up signatures: 1 is like none, 2 and 3 are alike, 4 to 9 differ from all; all share a band."""
+    draw = random.Random(8)
+    signatures = {i: bytes(draw.randrange(256) for _ in range(120)) for i in range(1, 10)}
+    signatures[3] = signatures[2][:110] + signatures[3][110:]
+    edges = lambda ids: {(r.node, r.other) for r in near_copies._candidates(
+        spark.createDataFrame([(i, 7) for i in ids], "id long, band long"), spark.createDataFrame(list(signatures.items()), "id long, signature binary"), 120, 85).collect()}
+    assert edges([1, 4]) == edges([1]) == set()
+    assert edges([1, 2, 3]) == {(3, 2)}
+    assert (3, 2) in edges(range(1, 10)) and not any(1 in edge for edge in edges(range(1, 10)))
+
+
 def test_ids_and_text_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, draw = Tokenizer.from_file(path), random.Random(2)
