@@ -70,3 +70,9 @@ def rejected_listings(tagged: DataFrame, contract: Contract = LISTINGS, keep: tu
     """Raw values of rejected records plus ``Reject_Reason``; no lineage."""
     return tagged.filter(F.col(REASON).isNotNull()).select(*keep, *raw_columns(contract), F.col(REASON))
 
+
+def either_set(cleanable: DataFrame, cleaned: list[Column], contract: Contract = LISTINGS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each row in the form of its set: the cleaned columns in ``accepted``, or the raw ones with ``Reject_Reason`` in ``rejected``."""
+    accepted = F.col(REASON).isNull()
+    return cleanable.select(*keep, F.when(accepted, F.struct(*cleaned)).alias("accepted"),
+                            F.when(~accepted, F.struct(*raw_columns(contract), REASON)).alias("rejected"))

@@ -2,7 +2,7 @@
 
 Accepted and rejected rows are written as one partitioned dataset each,
 ``<root>/glue-job/output`` and ``<root>/glue-job/reject``, partitioned by ``bucket`` and
-``batch_folder`` (and ``source`` for per-file outputs). Dynamic partition
+``batch_folder`` (``file_sinks`` adds folders for each input file). Dynamic partition
 overwrite replaces exactly the batches a run writes and leaves the others.
 A batch the run processed but whose set is empty has its folder replaced by
 an empty one (``on_empty='replace'``, the default) or kept (``'skip'``).
@@ -14,6 +14,8 @@ an empty field. ``read_outputs`` reads a set back exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -52,13 +54,15 @@ def write_replacing(df: DataFrame, path: str, keys: tuple[str, ...] = BATCH_KEYS
      .csv(path))
 
 
-def partition_dir(path: str, keys: tuple[str, ...], values: tuple[str, ...]) -> str:
+def partition_dir(path: str, keys: tuple[str, ...], values: Sequence[str]) -> str:
     parts = [f"{k}={_escape_partition_value(v)}" for k, v in zip(keys, values)]
     return "/".join([path.rstrip("/"), *parts])
 
 
-def _escape_partition_value(value: str) -> str:
+def _escape_partition_value(value: str | None) -> str:
     """Escape a partition value the way Spark names partition folders."""
+    if not value:
+        return "__HIVE_DEFAULT_PARTITION__"
     special = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
     return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)
 

@@ -23,12 +23,13 @@ from sluice.functions.dates import date_or_default, parse_dates
 from sluice.functions.numbers import digits_to_int, split_lat_lon, truncate_to_int
 from sluice.functions.paths import file_stem, stamped_lineage
 from sluice.functions.text import empty_to_null, fill_constant, is_blank, title_case
+from sluice.operators.cleaning import either_set
 from sluice.operators.gate import audit_objects, object_summary
 from sluice.operators.headers import position
 from sluice.operators.rules import REASON, first_failure
 from sluice.operators.transforms import cross_fill
 from sluice.plans.etl import register_output_tables, save_summary
-from sluice.plans.sinks import clustered, write_sets
+from sluice.plans.file_sinks import TARGET, gathered, write_gathered
 from sluice.presets import LISTINGS
 from sluice.session import saved
 from sluice.sources.lines import parsed_lines
@@ -145,24 +146,20 @@ def strict_etl_run(objects: DataFrame, lines: DataFrame, out_root: str, run_ts,
     recs = strict_records(objects, lines, contract)
     tagged = saved(recs.withColumn(REASON, first_failure(strict_rules(contract)))
                    .withColumn("source", file_stem(F.col("object_key"), contract.suffix)), "strict_records")
-    rows = clustered(tagged, STRICT_KEYS)
-    accepted = rows.filter(F.col(REASON).isNull()).select(*STRICT_KEYS, *strict_cleaned_columns(contract, run_ts))
-    rejected = rows.filter(F.col(REASON).isNotNull()).select(
-        *STRICT_KEYS, *[F.col(c).alias(h) for h, c in zip(contract.headers, contract.record_columns)], REASON)
-    ran = tagged.groupBy(*STRICT_KEYS).agg(F.count_if(F.col(REASON).isNull()).alias("accepted_rows"),
-                                           F.count_if(F.col(REASON).isNotNull()).alias("rejected_rows"))
-    write_sets(accepted, rejected, root, ran, STRICT_KEYS)
-
     r = F.col(REASON)
-    counts = tagged.groupBy("object_id").agg(
+    counts = saved(tagged.groupBy(*STRICT_KEYS).agg(
         F.count_if(r.isNull()).alias("accepted_rows"),
+        F.count_if(r.isNotNull()).alias("rejected_rows"),
         F.count_if(r == contract.reason("duplicate")).alias("duplicate_rows"),
         F.count_if(r == contract.reason("schema_mismatch")).alias("schema_mismatch_rows"),
         F.count_if(r == contract.reason("incomplete")).alias("incomplete_rows"),
         F.count_if(r == contract.reason("missing_mandatory")).alias("missing_mandatory_rows"),
         F.count_if(r == contract.strict_digit_reason).alias("invalid_limit_rows"),
-        F.count_if(r == contract.reason("invalid_date")).alias("invalid_date_rows"))
-    summary = save_summary(counts, f"{root}/files")
+        F.count_if(r == contract.reason("invalid_date")).alias("invalid_date_rows")), "file_counts")
+    rows = either_set(gathered(tagged, counts, root, STRICT_KEYS), strict_cleaned_columns(contract, run_ts), contract, (TARGET, "_end"))
+    write_gathered(rows, root, STRICT_KEYS)
+
+    summary = save_summary(counts.drop("bucket", "batch_folder", "source", "rejected_rows"), f"{root}/files")
     status = summary.agg(F.when(F.sum("accepted_rows") > 0, F.lit("Pass")).otherwise(F.lit("Fail")).alias("status"),
                          F.sum("accepted_rows").alias("accepted_rows"),
                          (F.sum("duplicate_rows") + F.sum("schema_mismatch_rows") + F.sum("incomplete_rows")
@@ -170,5 +167,5 @@ def strict_etl_run(objects: DataFrame, lines: DataFrame, out_root: str, run_ts,
                           + F.sum("invalid_date_rows")).alias("rejected_rows"))
     status.write.mode("overwrite").parquet(f"{root}/run-status")
     if table_names:
-        register_output_tables(tagged.sparkSession, root, accepted.schema, rejected.schema, table_names, STRICT_KEYS)
+        register_output_tables(tagged.sparkSession, root, rows.schema["accepted"].dataType, rows.schema["rejected"].dataType, table_names, STRICT_KEYS)
     return summary

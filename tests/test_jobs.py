@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice import jobs
-from sluice.operators.cleaning import accepted_listings, rejected_listings
+from sluice.operators.cleaning import accepted_listings, cleaned_columns, either_set, rejected_listings, with_expiry
 from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
-from sluice.operators.rules import tag_reject_reasons
+from sluice.operators.rules import REASON, count_split, tag_reject_reasons
 from sluice.plans import etl
+from sluice.plans.file_sinks import TARGET, gathered, write_gathered
 from sluice.plans.sinks import ACCEPTED, BATCH_KEYS, REJECTED, read_outputs
 from sluice.sources.objects import select_batch_objects
 from sluice.sources.tables import Intake
@@ -140,6 +141,18 @@ def test_per_file_outputs_of_a_rerun_replace_both_sets(spark, scratch):
     assert again == {ACCEPTED: [("a", 1), ("a", 2)], REJECTED: []}
 
 
+def test_per_file_outputs_read_back_exactly(spark, scratch):
+    """Files of many rows are written in parts, and a rerun leaves nothing of what was there before."""
+    recs = Intake(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).records
+    tagged = with_batch(tag_reject_reasons(recs))
+    counts = count_split(tagged, list(BATCH_KEYS))
+    for rows, part_rows in ((tagged, 5), (tagged, 1_000_000), (tagged.filter(F.col(REASON).isNull()), 7)):
+        found = with_expiry(gathered(rows, counts, scratch, BATCH_KEYS, part_rows))
+        write_gathered(either_set(found, cleaned_columns(), keep=(TARGET, "_end")), scratch, BATCH_KEYS)
+        for written, want in zip(jobs.read_batch_outputs(spark, scratch), (accepted_listings(rows, keep=BATCH_KEYS), rejected_listings(rows, keep=BATCH_KEYS))):
+            assert rows_of(written.select(*want.columns)) == rows_of(want)
+
+
 def test_a_foreign_table_is_never_replaced(spark, scratch):
     spark.sql("CREATE TABLE foreign_listings (a INT) USING parquet")
     try:
