@@ -76,3 +76,8 @@ def either_set(cleanable: DataFrame, cleaned: list[Column], contract: Contract =
     accepted = F.col(REASON).isNull()
     return cleanable.select(*keep, F.when(accepted, F.struct(*cleaned)).alias("accepted"),
                             F.when(~accepted, F.struct(*raw_columns(contract), REASON)).alias("rejected"))
+
+
+def listing_sets(tagged: DataFrame, contract: Contract = LISTINGS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted and rejected listings side by side, as ``either_set`` gives them."""
+    return either_set(with_expiry(tagged, contract), cleaned_columns(contract), contract, keep)

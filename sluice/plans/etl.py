@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.contract import Contract
 from sluice.functions.paths import file_stem, storage_url
-from sluice.operators.cleaning import accepted_listings, cleaned_columns, either_set, rejected_listings, with_expiry
+from sluice.operators.cleaning import accepted_listings, listing_sets, rejected_listings
 from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import count_split, tag_reject_reasons
@@ -97,8 +97,7 @@ def write_per_source_outputs(records: DataFrame, out_root: str, contract: Contra
               .withColumn("file_id", F.hex(F.xxhash64("source_file"))))
     root = out_root.rstrip("/")
     counts = saved(count_split(tagged, ["source_file", *PER_SOURCE_KEYS]), "file_counts")
-    rows = with_expiry(gathered(tagged, counts, root, PER_SOURCE_KEYS), contract)
-    write_gathered(either_set(rows, cleaned_columns(contract), contract, (TARGET, "_end")), root, PER_SOURCE_KEYS)
+    write_gathered(listing_sets(gathered(tagged, counts, root, PER_SOURCE_KEYS), contract, (TARGET, "_end")), root, PER_SOURCE_KEYS)
     files = (counts
              .select("source_file", "bucket", "batch_folder", F.col("source").alias("stem"),
                      "accepted_rows", "rejected_rows"))

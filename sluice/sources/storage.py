@@ -1,8 +1,8 @@
 """Stored files as a Spark data source, listed by tasks.
 
 Storage holds a folder for each bucket, with landed files under
-``input/<batch folder>/``. The driver lists only those folders; a task for each
-lists its files, at any depth. Unlike Spark's own file sources this one also
+``input/<batch folder>/``. The driver lists only those folders; tasks share them and
+list their files, at any depth. Unlike Spark's own file sources this one also
 shows empty files and those whose names start with '_' or '.'.
 
 As a stream the source gives each file once its contents have settled, and again
@@ -25,6 +25,8 @@ from sluice.presets import INPUT_PREFIX
 
 #: Microseconds between a file's time stamp and the moment it is sure to be listed, unless told otherwise.
 SETTLED = 60_000_000
+#: How many tasks share the folders to list, at most.
+MOST_TASKS = 64
 
 
 def open_storage(url: str) -> tuple[fs.FileSystem, str]:
@@ -33,19 +35,26 @@ def open_storage(url: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "/", url))
 
 
-class Folder(InputPartition):
+class Folder:
     """One folder to list, and which of its files to give: those modified after `since`, up to `until`."""
 
     def __init__(self, bucket: str, path: str, deep: bool, since: int = -1, until: int | None = None):
         self.bucket, self.path, self.deep, self.since, self.until = bucket, path, deep, since, until
 
 
+class Share(InputPartition):
+    """The folders that one task lists."""
+
+    def __init__(self, folders: list[Folder]):
+        self.folders = folders
+
+
 class _Listing(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["path"]
         self.batches = set(options["batches"].split(",")) if "batches" in options else None
 
-    def folders(self, since: int = -1, until: int | None = None) -> list[Folder]:
+    def folders(self, since: int = -1, until: int | None = None) -> list[Share]:
         storage, root = open_storage(self.url)
         found = []
         for bucket in storage.get_file_info(fs.FileSelector(root)):
@@ -56,18 +65,20 @@ class _Listing(DataSourceReader):
                 found.append(Folder(bucket.base_name, top, False, since, until))
             found += [Folder(bucket.base_name, f.path, True, since, until) for f in storage.get_file_info(fs.FileSelector(top))
                       if f.type == fs.FileType.Directory and (self.batches is None or f.base_name in self.batches)]
-        return found
+        # Starting a task takes longer than listing a folder of some files.
+        return [Share(found[n::MOST_TASKS]) for n in range(min(len(found), MOST_TASKS))]
 
-    def partitions(self) -> list[Folder]:
+    def partitions(self) -> list[Share]:
         return self.folders()
 
-    def read(self, folder: Folder) -> Iterator[tuple]:
+    def read(self, share: Share) -> Iterator[tuple]:
         storage, root = open_storage(self.url)
-        start = len(f"{root}/{folder.bucket}/")
-        for file in storage.get_file_info(fs.FileSelector(folder.path, recursive=folder.deep)):
-            modified = (file.mtime_ns or 0) // 1000
-            if file.type == fs.FileType.File and folder.since < modified and (folder.until is None or modified <= folder.until):
-                yield folder.bucket, file.path[start:], file.path, file.size, modified
+        for folder in share.folders:
+            start = len(f"{root}/{folder.bucket}/")
+            for file in storage.get_file_info(fs.FileSelector(folder.path, recursive=folder.deep)):
+                modified = (file.mtime_ns or 0) // 1000
+                if file.type == fs.FileType.File and folder.since < modified and (folder.until is None or modified <= folder.until):
+                    yield folder.bucket, file.path[start:], file.path, file.size, modified
 
 
 class _Arrivals(_Listing, DataSourceStreamReader):
@@ -81,7 +92,7 @@ class _Arrivals(_Listing, DataSourceStreamReader):
     def latestOffset(self) -> dict:
         return {"until": time.time_ns() // 1000 - self.settled}
 
-    def partitions(self, start: dict, end: dict) -> list[Folder]:
+    def partitions(self, start: dict, end: dict) -> list[Share]:
         return self.folders(start["until"], end["until"])
 
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sluice.contract import Contract
-from sluice.operators.cleaning import cleaned_columns, raw_columns, with_expiry
+from sluice.operators.cleaning import listing_sets
 from sluice.operators.gate import PASS
-from sluice.operators.rules import REASON, count_split
+from sluice.operators.rules import count_split, tag_reject_reasons
 from sluice.plans.batch import gate, tagged_records
+from sluice.plans.file_sinks import TARGET, gathered, write_gathered_tables
 from sluice.plans.folder import AUDIT_COLUMNS
 from sluice.presets import LISTINGS
 from sluice.session import saved
@@ -26,6 +27,8 @@ from sluice.sources.records import scan_records
 from sluice.sources.storage import SETTLED, arriving_files
 
 FILES, ROWS = "files", "rows"
+#: The folders that hold the rows of one stored key.
+ROW_KEYS = ("bucket", "batch_folder", "file")
 
 
 class FileIntake:
@@ -42,15 +45,13 @@ class FileIntake:
         passed = F.col("status") == PASS
         tagged = saved(tagged_records(scan_records(files.join(audit.filter(passed), "object_id", "left_semi"), self.root), audit, self.contract), "tagged_records")
 
-        # A passing file has a usable record, so its folder always gets rows and what was there before goes.
-        accepted = F.when(F.col(REASON).isNull(), F.struct(*cleaned_columns(self.contract)))
-        rejected = F.when(F.col(REASON).isNotNull(), F.struct(*raw_columns(self.contract), REASON))
-        rows = with_expiry(tagged, self.contract).select("bucket", "batch_folder", F.hex(F.xxhash64("source_file")).alias("file"), "object_id",
-                                                         accepted.alias("accepted"), rejected.alias("rejected"))
-        (rows.hint("rebalance", "bucket", "batch_folder", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch_folder", "file").parquet(f"{self.out}/{ROWS}"))
+        # A passing file has a usable record, so it always gets rows and what was there before goes.
+        tagged = tagged.withColumn("file", F.hex(F.xxhash64("source_file")))
+        per_file = saved(count_split(tagged, [*ROW_KEYS, "object_id"]), "file_counts")
+        rows = gathered(tagged, per_file, self.out, ROW_KEYS, folders=(ROWS,))
+        write_gathered_tables(listing_sets(rows, self.contract, (TARGET, "_end", "object_id")), self.out, ROW_KEYS, ROWS)
 
-        counts = audit.join(count_split(tagged, ["object_id"]), "object_id", "left")
+        counts = audit.join(per_file.select("object_id", "accepted_rows", "rejected_rows"), "object_id", "left")
         (counts.select("object_id", "bucket", "object_key", "uploaded_at", "status", "reason",
                        *[F.when(passed, F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("accepted_rows", "rejected_rows")])
          .write.mode("overwrite").parquet(f"{self.out}/{FILES}/batch_id={batch_id}"))
@@ -70,9 +71,11 @@ def arrived_files(spark: SparkSession, out_root: str) -> DataFrame:
     return files.withColumn("is_current", (F.col("status") == PASS) & (F.row_number().over(latest) == 1))
 
 
-def current_rows(spark: SparkSession, out_root: str) -> DataFrame:
+def current_rows(spark: SparkSession, out_root: str, contract: Contract = LISTINGS) -> DataFrame:
     """The rows of all current files: cleaned in `accepted`, or as received with their reason in `rejected`."""
-    path, keys = f"{out_root.rstrip('/')}/{ROWS}", ("bucket", "batch_folder", "file")
-    found = spark.read.parquet(path).schema
+    texts = [StructField(c, StringType()) for c in ("source_file", *contract.record_columns)]
+    none = tag_reject_reasons(spark.createDataFrame([], StructType([StructField("object_id", LongType()), *texts])), contract)
+    columns = listing_sets(none, contract, ("object_id",)).schema.fields
     # Folder names are texts: a batch folder such as 05012026 is not a number.
-    return spark.read.schema(StructType([StructField(f.name, StringType()) if f.name in keys else f for f in found])).parquet(path)
+    keys = [StructField(k, StringType()) for k in ROW_KEYS]
+    return spark.read.schema(StructType([*columns, *keys])).parquet(f"{out_root.rstrip('/')}/{ROWS}")

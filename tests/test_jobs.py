@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice import jobs
-from sluice.operators.cleaning import accepted_listings, cleaned_columns, either_set, rejected_listings, with_expiry
+from sluice.operators.cleaning import accepted_listings, listing_sets, rejected_listings
 from sluice.operators.manifest import present_files, reconcile_manifest
 from sluice.operators.reports import with_batch
 from sluice.operators.rules import REASON, count_split, tag_reject_reasons
@@ -147,8 +147,8 @@ def test_per_file_outputs_read_back_exactly(spark, scratch):
     tagged = with_batch(tag_reject_reasons(recs))
     counts = count_split(tagged, list(BATCH_KEYS))
     for rows, part_rows in ((tagged, 5), (tagged, 1_000_000), (tagged.filter(F.col(REASON).isNull()), 7)):
-        found = with_expiry(gathered(rows, counts, scratch, BATCH_KEYS, part_rows))
-        write_gathered(either_set(found, cleaned_columns(), keep=(TARGET, "_end")), scratch, BATCH_KEYS)
+        found = gathered(rows, counts, scratch, BATCH_KEYS, part_rows)
+        write_gathered(listing_sets(found, keep=(TARGET, "_end")), scratch, BATCH_KEYS)
         for written, want in zip(jobs.read_batch_outputs(spark, scratch), (accepted_listings(rows, keep=BATCH_KEYS), rejected_listings(rows, keep=BATCH_KEYS))):
             assert rows_of(written.select(*want.columns)) == rows_of(want)
 
