@@ -59,7 +59,9 @@ def first_noticed(notices: DataFrame) -> DataFrame:
     def first(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if not state.exists:
             state.update((True,))
-            yield min((part.sort_values(["noticed_at", "object_id"]).head(1) for part in parts), key=lambda row: (row["noticed_at"].iloc[0], row["object_id"].iloc[0]))
+            # Most keys have one notice, which needs no sorting.
+            firsts = [part if len(part) == 1 else part.sort_values(["noticed_at", "object_id"]).head(1) for part in parts]
+            yield firsts[0] if len(firsts) == 1 else min(firsts, key=lambda row: (row["noticed_at"].iloc[0], row["object_id"].iloc[0]))
 
     return arrived.groupBy("bucket", "object_key").applyInPandasWithState(first, arrived.schema, "gated boolean", "append", GroupStateTimeout.NoTimeout)
 
