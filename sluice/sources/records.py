@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from sluice.sources.storage import open_storage
 
 SPLIT = 32 << 20
+#: Records, and their bytes, after which a batch is handed to Spark.
+BATCH, BATCH_BYTES = 20_000, 8 << 20
 _BODY = rb'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rb'(?:"' + _BODY + rb'(?:"[^,\n]*+)?+|[^,\n]*+)'
 #: A record up to its line break; one whose last quote never closes runs on to the end.
@@ -79,22 +81,37 @@ def _look(root: str):
 
 
 def _read(root: str):
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered(splits: Iterator[dict]) -> Iterator[tuple[int, int, list[bytes]]]:
         storage, _ = open_storage(root)
-        for batch in batches:
-            for split in batch.to_pylist():
-                with storage.open_input_file(split["path"]) as file:
-                    data, end = _lines(file, split["start"], split["end"], split["size_bytes"])
-                    records, goes_on = _cut(data, split["inside"])
-                    if goes_on and records:
-                        records[-1] = _finished(file, records[-1], split["size_bytes"], end)
-                for i in range(0, len(records), 20_000):
-                    part = records[i:i + 20_000]
-                    numbers = range(split["before"] + i + 1, split["before"] + i + len(part) + 1)
-                    yield pa.RecordBatch.from_arrays([pa.array([split["object_id"]] * len(part), pa.int64()), pa.array(numbers, pa.int64()), pa.array(part, pa.binary())], ["object_id", "line_no", "raw"])
+        for split in splits:
+            with storage.open_input_file(split["path"]) as file:
+                data, end = _lines(file, split["start"], split["end"], split["size_bytes"])
+                records, goes_on = _cut(data, split["inside"])
+                if goes_on and records:
+                    records[-1] = _finished(file, records[-1], split["size_bytes"], end)
+            for i in range(0, len(records), BATCH):
+                yield split["object_id"], split["before"] + i + 1, records[i:i + BATCH]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, numbers, raw, size = [], [], [], 0
+        # Small files share a batch, as each one has a cost of its own.
+        for object_id, first, records in numbered(split for batch in batches for split in batch.to_pylist()):
+            ids += [object_id] * len(records)
+            numbers += range(first, first + len(records))
+            raw += records
+            size += sum(map(len, records))
+            if len(raw) >= BATCH or size >= BATCH_BYTES:
+                yield _numbered_batch(ids, numbers, raw)
+                ids, numbers, raw, size = [], [], [], 0
+        if raw:
+            yield _numbered_batch(ids, numbers, raw)
     return read
 
 
+def _numbered_batch(ids: list[int], numbers: list[int], raw: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(raw, pa.binary())], ["object_id", "line_no", "raw"])
+
+
 def _chained(looked: DataFrame) -> DataFrame:
     """From both cases of every split, which one holds, and how many records come before it in the file."""
     before = Window.partitionBy("object_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ import random
 import time
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from sluice import jobs
 from sluice.functions.csvtext import csv_cells
 from sluice.plans.folder import run_folder
 from sluice.plans.sinks import ACCEPTED
+from sluice.sources import records, storage
 from sluice.sources.files import scan_csv
 from sluice.sources.records import scan_records
 from sluice.sources.storage import stored_files
@@ -43,6 +45,16 @@ def test_listing_has_hidden_empty_and_nested_files(spark, scratch):
     assert [r.bucket for r in stored_files(spark, f"file:{scratch}", ["02022026"]).collect()] == ["c"]
 
 
+def test_many_small_files_share_tasks_and_batches(scratch):
+    for number in range(100):
+        store(scratch, f"b/input/{number}/a.csv", "x\ny\n")
+    shares = storage._Listing({"path": scratch}).folders()
+    assert len(shares) == storage.MOST_TASKS and sum(len(share.folders) for share in shares) == 101
+    splits = [{"object_id": n, "path": f"{scratch}/b/input/{n}/a.csv", "size_bytes": 4, "start": 0, "end": 4, "inside": False, "before": 0} for n in range(100)]
+    batches = list(records._read(scratch)(iter([pa.RecordBatch.from_pylist(splits)])))
+    assert [batch.to_pylist() for batch in batches] == [[{"object_id": n, "line_no": i + 1, "raw": raw} for n in range(100) for i, raw in enumerate((b"x", b"y"))]]
+
+
 def test_records_of_split_files_match_python(spark, scratch):
     """Made-up fields with quotes, commas and line breaks, in files that many tasks read a few bytes of each."""
     draw, want = random.Random(7), {}
@@ -54,9 +66,9 @@ def test_records_of_split_files_match_python(spark, scratch):
         want[f"input/01022026/{number}.csv"] = list(csv.reader(io.StringIO(text.getvalue(), newline="")))
     for split in (13, 1 << 20):
         files = stored_files(spark, scratch)
-        records = scan_records(files, scratch, split).join(files.select("object_id", "object_key"), "object_id")
+        cut = scan_records(files, scratch, split).join(files.select("object_id", "object_key"), "object_id")
         found = {key: [] for key in want}
-        for r in records.withColumn("cells", csv_cells(records["raw"].cast("string"))).orderBy("object_key", "line_no").collect():
+        for r in cut.withColumn("cells", csv_cells(cut["raw"].cast("string"))).orderBy("object_key", "line_no").collect():
             found[r.object_key].append(r.cells)
             assert r.line_no == len(found[r.object_key])
         assert found == want
